@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from contrail import contracts
 from contrail.contracts import LINEAGE
 from contrail.functions import clean
+from contrail.sources.tables import spread
 
 ORDER_COLUMNS = ("updated_at", "extract_date", "ingestion_timestamp", "file_name")
 
@@ -84,6 +85,20 @@ def reasons_column(rules: list[tuple[str, Column]]) -> Column:
                                                        for code, cond in rules])))
 
 
+def evaluated_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add a column computed inside a one-element explode.
+
+    A filter on the column then stays above the generator instead of being
+    pushed below it with the expression inlined at every reference, so an
+    expensive expression (JSON parsing, the rule set) runs once per row.
+    """
+    return df.withColumn(name, F.explode(F.array(expr)))
+
+
+def with_reasons(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
+    return evaluated_once(df, "reasons", reasons_column(rules))
+
+
 def _tiebreak(raw: DataFrame, exclude: tuple[str, ...] = ORDER_COLUMNS) -> Column:
     return F.array(*[F.col(c).cast("string") for c in raw.columns if c not in exclude])
 
@@ -107,11 +122,11 @@ def screen_airlines(raw: DataFrame) -> DataFrame:
         "airline_name": clean.trim_ascii("airline_name"),
         "status": clean.fold_lower("status"),
     })
-    df = df.withColumn("reasons", reasons_column([
+    df = with_reasons(df, [
         ("null_required", F.col("airline_id").isNull() | clean.is_blank("iata_code")
          | clean.is_blank("icao_code") | clean.is_blank("airline_name")),
         ("bad_domain", _not_in(F.col("status"), AIRLINE_STATUS)),
-    ]))
+    ])
     return _finish(df, "airlines")
 
 
@@ -121,32 +136,32 @@ def screen_airports(raw: DataFrame) -> DataFrame:
         "icao_code": clean.trim_ascii("icao_code"),
     })
     lat, lon = F.col("latitude"), F.col("longitude")
-    df = df.withColumn("reasons", reasons_column([
+    df = with_reasons(df, [
         ("null_required", _any_null("airport_id", "latitude", "longitude")
          | clean.is_blank("iata_code") | clean.is_blank("icao_code")),
         ("bad_range", F.isnan(lat) | F.isnan(lon) | ~lat.between(-90, 90) | ~lon.between(-180, 180)),
-    ]))
+    ])
     return _finish(df, "airports")
 
 
 def screen_aircraft(raw: DataFrame) -> DataFrame:
     df = _prepare(raw)
-    df = df.withColumn("reasons", reasons_column([
+    df = with_reasons(df, [
         ("null_required", _any_null("aircraft_id", "airline_id", "tail_number", "capacity", "status")),
         ("bad_range", F.col("capacity") <= 0),
         ("bad_domain", _outside(F.col("status"), AIRCRAFT_STATUS)),
-    ]))
+    ])
     return _finish(df, "aircraft")
 
 
 def screen_routes(raw: DataFrame) -> DataFrame:
     df = _prepare(raw).withColumn("is_international", clean.decode_yn("is_international"))
-    df = df.withColumn("reasons", reasons_column([
+    df = with_reasons(df, [
         ("blank_intl_flag", F.col("is_international").isNull()),
         ("null_required", _any_null("route_id", "airline_id", "origin_airport_id", "dest_airport_id",
                                     "distance_km", "typical_duration_min")),
         ("same_endpoints", F.col("origin_airport_id") == F.col("dest_airport_id")),
-    ]))
+    ])
     return _finish(df, "routes")
 
 
@@ -161,7 +176,7 @@ def screen_customers(raw: DataFrame) -> DataFrame:
         "date_of_birth": clean.parse_mixed_date("date_of_birth"),
         "loyalty_tier": clean.fold_lower("loyalty_tier"),
     })
-    df = df.withColumn("_base", reasons_column([
+    df = evaluated_once(df, "_base", reasons_column([
         ("null_required", F.col("customer_id").isNull()),
         ("null_email", clean.is_blank("email")),
         ("bad_date", ~clean.is_blank("_dob_text") & F.col("date_of_birth").isNull()),
@@ -194,17 +209,15 @@ def screen_flights(raw: DataFrame) -> DataFrame:
         "status": clean.fold_lower("status"),
         "cancellation_reason": clean.fold_lower("cancellation_reason"),
     })
-    df = df.withColumns({
-        "reasons": reasons_column([
-            ("null_required", _any_null("flight_id", "flight_number", "airline_id", "aircraft_id",
-                                        "route_id", "origin_airport_id", "dest_airport_id",
-                                        "scheduled_departure_ts", "scheduled_arrival_ts", "status",
-                                        "delay_minutes")),
-            ("bad_domain", _outside(F.col("status"), FLIGHT_STATUS)
-             | _outside(F.col("cancellation_reason"), CANCELLATION_REASONS)),
-        ]),
-        "warnings": flight_warnings(),
-    })
+    df = df.withColumn("warnings", flight_warnings())
+    df = with_reasons(df, [
+        ("null_required", _any_null("flight_id", "flight_number", "airline_id", "aircraft_id",
+                                    "route_id", "origin_airport_id", "dest_airport_id",
+                                    "scheduled_departure_ts", "scheduled_arrival_ts", "status",
+                                    "delay_minutes")),
+        ("bad_domain", _outside(F.col("status"), FLIGHT_STATUS)
+         | _outside(F.col("cancellation_reason"), CANCELLATION_REASONS)),
+    ])
     return _finish(df, "flights", extra=("warnings",))
 
 
@@ -218,33 +231,45 @@ def screen_bookings(raw: DataFrame, accepted_customers: DataFrame) -> DataFrame:
         "fare_amount": clean.parse_money("fare_amount"),
     })
     df = df.join(known, "customer_id", "left")
-    df = df.withColumn("reasons", reasons_column([
+    df = with_reasons(df, [
         ("null_required", _any_null("booking_id", "booking_ref", "flight_id", "booking_ts")),
         ("bad_fare", F.col("fare_amount").isNull()),
         ("bad_domain", _not_in(F.col("booking_status"), BOOKING_STATUS)
          | _not_in(F.col("cabin_class"), CABIN_CLASSES)),
         ("orphan_customer", F.col("_known").isNull()),
-    ]))
+    ])
     return _finish(df, "bookings")
 
 
+def transaction_fields(envelopes: DataFrame) -> list[str]:
+    return envelopes.schema["transactions"].dataType.elementType.fieldNames()
+
+
 def payment_transactions(envelopes: DataFrame) -> DataFrame:
-    """One row per transaction, beside its envelope's typed lineage."""
-    return envelopes.select(
-        "file_name", "extract_date", "source_system", "ingestion_timestamp", "batch_id",
-        F.explode("transactions").alias("t"))
+    """One row per transaction: the envelope's typed lineage and ``tx_<field>`` text fields.
+
+    ``inline`` yields the transaction fields as top-level columns, so later
+    projections prune them like any other column.
+    """
+    lineage = ("file_name", "source_system", "ingestion_timestamp", "batch_id")
+    fields = transaction_fields(envelopes)
+    env = envelopes.select(*[F.col(c).alias("_env_" + c) for c in lineage], "extract_date", "transactions")
+    flat = env.select(*[F.col("_env_" + c) for c in lineage], "extract_date", F.inline("transactions"))
+    return spread(flat.select(*[F.col("_env_" + c).alias(c) for c in lineage], "extract_date",
+                              *[F.col(f).alias("tx_" + f) for f in fields]))
 
 
 def screen_payments(envelopes: DataFrame) -> DataFrame:
     tx = payment_transactions(envelopes)
+    fields = transaction_fields(envelopes)
 
     def t(name: str) -> Column:
-        return F.col("t." + name)
+        return F.col("tx_" + name)
 
     df = tx.withColumns({
-        "_raw": F.struct("file_name", "extract_date", "source_system", "ingestion_timestamp",
-                         "batch_id", "t"),
-        "_tiebreak": F.array(*[t(f).cast("string") for f in tx.schema["t"].dataType.fieldNames()
+        "_raw": F.struct("file_name", "extract_date", "source_system", "ingestion_timestamp", "batch_id",
+                         F.struct(*[t(f).alias(f) for f in fields]).alias("transaction")),
+        "_tiebreak": F.array(*[t(f).cast("string") for f in fields
                               if f not in ("updatedAt", "ingestion_timestamp", "file_name")]),
         "payment_id": t("paymentId").cast("bigint"),
         "booking_id": t("bookingId").cast("bigint"),
@@ -261,12 +286,12 @@ def screen_payments(envelopes: DataFrame) -> DataFrame:
     for src, dst in (("amount", "amount"), ("paidAt", "payment_ts"),
                      ("createdAt", "created_at"), ("updatedAt", "updated_at")):
         unreadable = unreadable | (t(src).isNotNull() & F.col(dst).isNull())
-    df = df.withColumn("reasons", reasons_column([
+    df = with_reasons(df, [
         ("null_required", _any_null("payment_id", "booking_id")),
         ("missing_transaction_ref", F.col("transaction_ref").isNull()),
         ("type_error", unreadable),
         ("bad_domain", _not_in(F.col("method"), PAYMENT_METHODS) | _not_in(F.col("status"), PAYMENT_STATUS)),
-    ]))
+    ])
     return _finish(df, "payments")
 
 
@@ -282,11 +307,9 @@ _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 def parse_baggage_lines(lines: DataFrame) -> DataFrame:
     """Parse each line into a text map; ``_valid`` is false unless it is one JSON object."""
-    fields = F.from_json("line", "map<string,string>")
-    return lines.withColumns({
-        "_fields": fields,
-        "_valid": F.coalesce(F.trim("line").rlike(r"^\{.*\}$") & fields.isNotNull(), F.lit(False)),
-    })
+    parsed = evaluated_once(spread(lines), "_fields", F.from_json("line", "map<string,string>"))
+    return parsed.withColumn(
+        "_valid", F.coalesce(F.trim("line").rlike(r"^\{.*\}$") & F.col("_fields").isNotNull(), F.lit(False)))
 
 
 def screen_baggage(lines: DataFrame) -> DataFrame:
@@ -321,17 +344,17 @@ def screen_baggage(lines: DataFrame) -> DataFrame:
         ("bad_domain", _not_in(F.col("status"), BAG_STATUS)),
         ("type_error", unreadable),
     ])
-    df = df.withColumn("reasons", F.when(F.col("_valid"), checks).otherwise(F.array(F.lit("malformed_json"))))
+    df = evaluated_once(df, "reasons", F.when(F.col("_valid"), checks).otherwise(F.array(F.lit("malformed_json"))))
     return _finish(df, "baggage", extra=("residual", "line_number"))
 
 
 def screen_feedback(raw: DataFrame) -> DataFrame:
     df = _prepare(raw)
-    df = df.withColumn("reasons", reasons_column([
+    df = with_reasons(df, [
         ("null_required", _any_null("feedback_id", "customer_id", "flight_id", "booking_id", "rating",
                                     "nps_score", "submitted_ts")),
         ("bad_range", ~F.col("rating").between(1, 5) | ~F.col("nps_score").between(0, 10)),
-    ]))
+    ])
     return _finish(df, "customer_feedback")
 
 

@@ -35,3 +35,16 @@ def read_lake(spark: SparkSession, root: str, entity: str, dates: list[str] | No
     if dates:
         df = df.where(F.col("extract_date").isin([F.lit(d).cast("date") for d in dates]))
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    Row-heavy parsing (JSON lines, exploded envelopes) otherwise runs in as
+    many tasks as the input has row groups. Large inputs already split into
+    many partitions and are returned unchanged, so no shuffle is added there.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
