@@ -18,14 +18,19 @@ from contrail.sources.tables import read_feed, read_table
 
 
 class Dataset:
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, as_of=None):
+        """``as_of`` (a date) limits every feed to rows delivered on or before it."""
         self.spark = spark
         self.folder = folder
+        self.as_of = as_of
         self._screened: dict[str, DataFrame] = {}
         self._current: dict[str, DataFrame] = {}
 
     def raw(self, entity: str) -> DataFrame:
-        return read_feed(self.spark, self.folder, entity)
+        df = read_feed(self.spark, self.folder, entity)
+        if self.as_of is not None:
+            df = df.where(F.col("extract_date") <= F.lit(self.as_of))
+        return df
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
