@@ -77,7 +77,7 @@ def _outside(c: Column, allowed: tuple[str, ...]) -> Column:
 
 def _not_in(c: Column, allowed: tuple[str, ...]) -> Column:
     """True for null or a value outside the domain (for optional enum columns)."""
-    return _flag(~c.isin(*allowed))
+    return ~F.coalesce(c.isin(*allowed), F.lit(False))
 
 
 def reasons_column(rules: list[tuple[str, Column]]) -> Column:
