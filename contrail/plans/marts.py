@@ -269,3 +269,18 @@ def daily_ops(data: Dataset) -> DataFrame:
 def daily_ops_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per departure day: punctuality, load factor, revenue, bags, satisfaction."""
     return daily_ops(Dataset(spark, folder))
+
+
+def route_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time share, mean delay and load factor per route and departure month."""
+    loads = flight_loads(Dataset(spark, folder)).withColumn("month", _month("scheduled_departure_ts"))
+    n = F.count(F.lit(1))
+    s = F.col("status")
+    known = F.col("capacity").isNotNull()
+    seats = F.sum(F.when(known, F.col("capacity")))
+    return loads.groupBy("route_id", "month").agg(
+        n.alias("flights"),
+        (F.count_if(s == "arrived") / n).alias("on_time_share"),
+        (F.count_if(s == "cancelled") / n).alias("cancelled_share"),
+        F.avg(F.when(s != "cancelled", F.col("delay_minutes"))).alias("mean_delay_min"),
+        _share(F.sum(F.when(known, F.col("bookings"))), seats).alias("load_factor"))

@@ -18,11 +18,19 @@ from contrail.sources.tables import read_feed, read_table
 
 
 class Dataset:
-    def __init__(self, spark: SparkSession, folder: str, as_of=None):
-        """``as_of`` (a date) limits every feed to rows delivered on or before it."""
+    def __init__(self, spark: SparkSession, folder: str, as_of=None, materialize_to: str | None = None):
+        """``as_of`` (a date) limits every feed to rows delivered on or before it.
+
+        With ``materialize_to`` (a fresh folder), each current table is written
+        there once on first use and read back, so jobs that check many rules
+        compute the current state once and read compact Parquet afterwards.
+        The written table also cuts the lineage, so a lost executor does not
+        replay the screening.
+        """
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
+        self.materialize_to = materialize_to
         self._screened: dict[str, DataFrame] = {}
         self._current: dict[str, DataFrame] = {}
 
@@ -56,7 +64,12 @@ class Dataset:
             c = contracts.BY_ENTITY[entity]
             cur = versions.current_versions(self.screened(entity), c.key,
                                             snapshot=entity in contracts.MASTER_DATA)
-            self._current[entity] = cur.select(*c.names, "extract_date")
+            cur = cur.select(*c.names, "extract_date")
+            if self.materialize_to:
+                path = f"{self.materialize_to.rstrip('/')}/current/{entity}"
+                cur.write.mode("errorifexists").parquet(path)
+                cur = self.spark.read.schema(cur.schema).parquet(path)
+            self._current[entity] = cur
         return self._current[entity]
 
     def daily(self, entity: str) -> DataFrame:
