@@ -19,7 +19,8 @@ def _jobs():
                 continue
             params = list(inspect.signature(fn).parameters.values())
             required = [p.name for p in params if p.default is inspect.Parameter.empty]
-            if required == ["spark", "folder"]:
+            returns = inspect.signature(fn).return_annotation
+            if required == ["spark", "folder"] and returns in ("DataFrame", "DataFrame | None"):
                 yield name, fn
 
 
