@@ -20,7 +20,7 @@ WITH screened AS (
     SELECT * FROM accepted
     QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY updated_at DESC NULLS LAST,
         extract_date DESC NULLS LAST, ingestion_timestamp DESC NULLS LAST, file_name DESC NULLS LAST,
-        tiebreak DESC NULLS LAST) = 1
+        list_transform(tiebreak, lambda x: coalesce('1' || x, '0')) DESC NULLS LAST) = 1
 )
 SELECT airline_id, c_reason AS reason, CAST(count(*) AS BIGINT) AS cancelled,
        count(*) / sum(count(*)) OVER (PARTITION BY airline_id) AS share

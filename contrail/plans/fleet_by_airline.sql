@@ -14,7 +14,7 @@ WITH screened AS (
     SELECT * FROM accepted WHERE aircraft_id IN (SELECT aircraft_id FROM newest)
     QUALIFY row_number() OVER (PARTITION BY aircraft_id ORDER BY updated_at DESC NULLS LAST,
         extract_date DESC NULLS LAST, ingestion_timestamp DESC NULLS LAST, file_name DESC NULLS LAST,
-        tiebreak DESC NULLS LAST) = 1
+        list_transform(tiebreak, lambda x: coalesce('1' || x, '0')) DESC NULLS LAST) = 1
 )
 SELECT airline_id, list_sort(list(DISTINCT aircraft_id)) AS aircraft_ids, CAST(count(DISTINCT aircraft_id) AS BIGINT) AS fleet_size
 FROM cur WHERE status <> 'retired'

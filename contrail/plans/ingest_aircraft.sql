@@ -11,4 +11,4 @@ FROM screened
 WHERE aircraft_id IS NOT NULL AND airline_id IS NOT NULL AND tail_number IS NOT NULL AND capacity IS NOT NULL
   AND status IS NOT NULL AND capacity > 0 AND status IN ('active', 'maintenance', 'retired')
 QUALIFY row_number() OVER (PARTITION BY aircraft_id, extract_date ORDER BY updated_at DESC NULLS LAST,
-    ingestion_timestamp DESC NULLS LAST, file_name DESC NULLS LAST, tiebreak DESC NULLS LAST) = 1
+    ingestion_timestamp DESC NULLS LAST, file_name DESC NULLS LAST, list_transform(tiebreak, lambda x: coalesce('1' || x, '0')) DESC NULLS LAST) = 1

@@ -13,4 +13,4 @@ WHERE feedback_id IS NOT NULL AND customer_id IS NOT NULL AND flight_id IS NOT N
   AND rating IS NOT NULL AND nps_score IS NOT NULL AND submitted_ts IS NOT NULL
   AND rating BETWEEN 1 AND 5 AND nps_score BETWEEN 0 AND 10
 QUALIFY row_number() OVER (PARTITION BY feedback_id, extract_date ORDER BY updated_at DESC NULLS LAST,
-    ingestion_timestamp DESC NULLS LAST, file_name DESC NULLS LAST, tiebreak DESC NULLS LAST) = 1
+    ingestion_timestamp DESC NULLS LAST, file_name DESC NULLS LAST, list_transform(tiebreak, lambda x: coalesce('1' || x, '0')) DESC NULLS LAST) = 1

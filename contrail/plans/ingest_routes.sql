@@ -14,4 +14,4 @@ WHERE intl IS NOT NULL AND route_id IS NOT NULL AND airline_id IS NOT NULL AND o
   AND dest_airport_id IS NOT NULL AND distance_km IS NOT NULL AND typical_duration_min IS NOT NULL
   AND origin_airport_id IS DISTINCT FROM dest_airport_id
 QUALIFY row_number() OVER (PARTITION BY route_id, extract_date ORDER BY updated_at DESC NULLS LAST,
-    ingestion_timestamp DESC NULLS LAST, file_name DESC NULLS LAST, tiebreak DESC NULLS LAST) = 1
+    ingestion_timestamp DESC NULLS LAST, file_name DESC NULLS LAST, list_transform(tiebreak, lambda x: coalesce('1' || x, '0')) DESC NULLS LAST) = 1
