@@ -28,4 +28,5 @@ def round_half_even(x: Column, digits: int = 0) -> Column:
 
 def block_minutes(km: Column) -> Column:
     """Scheduled block time: max(45, round-half-even(30 + km/780·60)) minutes."""
-    return F.greatest(F.lit(45), F.rint(30 + km / 780.0 * 60).cast("bigint"))
+    # greatest() skips nulls, so an unknown distance stays null explicitly.
+    return F.when(km.isNotNull(), F.greatest(F.lit(45), F.rint(30 + km / 780.0 * 60).cast("bigint")))

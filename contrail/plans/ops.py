@@ -86,7 +86,8 @@ def classify_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Punctuality class derived from timestamps, beside the reported status and delay."""
     f = Dataset(spark, folder).current("flights")
     minutes = F.floor((F.unix_micros("actual_arrival_ts") - F.unix_micros("scheduled_arrival_ts")) / 60_000_000)
-    delay = F.greatest(minutes, F.lit(0)).cast("bigint")
+    # greatest() skips nulls, so a missing arrival must stay null explicitly.
+    delay = F.when(F.col("actual_arrival_ts").isNotNull(), F.greatest(minutes, F.lit(0))).cast("bigint")
     s = F.col("status")
     derived_delay = F.when(s == "cancelled", F.lit(0).cast("bigint")).otherwise(delay)
     derived_status = (F.when(s == "cancelled", F.lit("cancelled")).when(s == "diverted", F.lit("diverted"))
@@ -120,9 +121,9 @@ def fare_audit(spark: SparkSession, folder: str) -> DataFrame:
     b = (data.current("bookings").select("booking_id", "cabin_class", "fare_amount", "flight_id")
          .join(flights, "flight_id", "left").join(routes, "route_id", "left"))
     base = F.lit(FARE_PER_KM) * F.col("distance_km") * _multiplier(F.col("cabin_class"))
-    ratio = F.col("fare_amount") / base
+    ratio = F.try_divide(F.col("fare_amount"), base)
     return b.select("booking_id", "cabin_class", "fare_amount", "distance_km",
-                    F.round(F.greatest(F.lit(FARE_FLOOR), base), 2).alias("expected_fare"),
+                    F.when(base.isNotNull(), F.round(F.greatest(F.lit(FARE_FLOOR), base), 2)).alias("expected_fare"),
                     ratio.alias("ratio"),
                     ((ratio < FARE_BAND[0]) | (ratio > FARE_BAND[1])).alias("out_of_band"))
 

@@ -150,3 +150,33 @@ def test_current_versions_keep_last_good_version(spark, sf0001):
     ])
     cur = versions.current_versions(conform.screen_bookings(raw, customers), "booking_id").collect()
     assert [(r.fare_amount, r.extract_date) for r in cur] == [(100.0, dt.date(2025, 3, 1))]
+
+
+def test_classify_flights_without_arrival(spark, sf0001):
+    from contrail.plans import ops
+
+    base = {"flight_number": "TT1", "airline_id": 1, "aircraft_id": 1, "route_id": 1, "origin_airport_id": 1,
+            "dest_airport_id": 2, "scheduled_departure_ts": ts("2025-03-01 10:00:00"),
+            "scheduled_arrival_ts": ts("2025-03-01 12:00:00"), "delay_minutes": 0}
+    raw = bronze(spark, sf0001, "flights", [
+        {**base, "flight_id": 1, "status": "diverted"},
+        {**base, "flight_id": 2, "status": "arrived", "actual_arrival_ts": ts("2025-03-01 12:15:00"),
+         "delay_minutes": 15},
+        {**base, "flight_id": 3, "status": "arrived", "actual_arrival_ts": ts("2025-03-01 11:57:00")},
+        {**base, "flight_id": 4, "status": "cancelled", "cancellation_reason": "crew"},
+    ])
+
+    class Fixed(Dataset):
+        def raw(self, entity):
+            return raw
+
+    import contrail.plans.ops as module
+    original = module.Dataset
+    module.Dataset = lambda spark, folder: Fixed(spark, folder)
+    try:
+        got = {r.flight_id: (r.derived_status, r.derived_delay, r.disagrees)
+               for r in ops.classify_flights(spark, "").collect()}
+    finally:
+        module.Dataset = original
+    assert got == {1: ("diverted", None, True), 2: ("delayed", 15, True), 3: ("arrived", 0, False),
+                   4: ("cancelled", 0, False)}

@@ -61,8 +61,8 @@ def test_haversine_known_distances(spark):
 
 
 def test_block_minutes_rounds_half_to_even(spark):
-    df = spark.createDataFrame([(100.0,), (214.5,), (780.0,)], "km double")
-    assert [r[0] for r in df.select(geo.block_minutes(F.col("km"))).collect()] == [45, 46, 90]
+    df = spark.createDataFrame([(100.0,), (214.5,), (780.0,), (None,)], "km double")
+    assert [r[0] for r in df.select(geo.block_minutes(F.col("km"))).collect()] == [45, 46, 90, None]
 
 
 @pytest.mark.parametrize("value,expected", [(1, "AAAAAB"), (26, "AAAAA0"), (36, "AAAABA"), (2176782335, "999999"),
