@@ -72,6 +72,18 @@ class Dataset:
             self._current[entity] = cur
         return self._current[entity]
 
+    def prepare(self, entities: list[str], workers: int = 4) -> None:
+        """Build (and, when materialising, write) several current tables concurrently.
+
+        The tables are independent Spark jobs; submitting them from a few driver
+        threads lets the scheduler run their stages side by side.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        _ = self.accepted_customers  # built once before the threads share it
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            list(pool.map(self.current, entities))
+
     def daily(self, entity: str) -> DataFrame:
         """Lake content: one accepted row per (key, extract_date)."""
         c = contracts.BY_ENTITY[entity]
