@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import compress, repeat
+from operator import is_
 from pathlib import Path
 
 import numpy as np
@@ -32,10 +34,11 @@ def _ids_bytes(ids: list[int]) -> bytes:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without added special tokens.
 
-    ``memo_words`` bounds the memo (about 250 bytes a word); a full memo is emptied.
+    ``memo_words`` bounds the memo (about 250 bytes a word). A full memo becomes the older half of
+    two, so words in use stay known.
     """
 
-    def __init__(self, tokenizer_json: str, memo_words: int = 600_000):
+    def __init__(self, tokenizer_json: str, memo_words: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -43,7 +46,9 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.memo_words = memo_words
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self._letters: dict[str, bytes] = {}
+        self._tails = {t: self.encode_text(t) for t in ".,"}
         self.splits_at_space = self._splits_at_space()
         vocab = self.tokenizer.get_vocab(with_added_tokens=False)
         self._ends_word = np.zeros(max(vocab.values(), default=0) + 1, dtype=bool)
@@ -67,7 +72,7 @@ class WordEncoder:
         for w in words:
             core = w[:-1] if w[-1] in ".," else w
             low = core.lower()
-            if low.isalpha() and max(low) < "ɐ":
+            if low.isalpha() and (low.isascii() or max(low) < "ɐ"):
                 plain[w] = low
             else:
                 rest.append(w)
@@ -85,8 +90,7 @@ class WordEncoder:
             for w, end in zip(some, cuts.tolist()):
                 self._letters[w] = ids[start:end].tobytes()
                 start = end
-        tails = {"": b"", ".": self.encode_text("."), ",": self.encode_text(",")}
-        out = {w: self._letters[low] + tails[w[-1] if w[-1] in ".," else ""] for w, low in plain.items()}
+        out = {w: self._letters[low] + self._tails.get(w[-1], b"") for w, low in plain.items()}
         for w, e in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
             out[w] = _ids_bytes(e.ids)
         return out
@@ -97,13 +101,20 @@ class WordEncoder:
             return b""
         if not self.splits_at_space or _CONTROL_SEPARATORS.search(text):
             return self.encode_text(text)
-        words = text.split()
-        if len(self.memo) > self.memo_words:
-            self.memo.clear()
-        new = set(words).difference(self.memo)
-        if new:
-            self.memo.update(self.encode_words(new))
-        return b"".join(map(self.memo.__getitem__, words))
+        return b"".join(self.known(text.split()))
+
+    def known(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from the memo where possible."""
+        ids = list(map(self.memo.get, words))
+        if None in ids:
+            if len(self.memo) > self.memo_words:
+                self.memo, self.older = {}, self.memo
+            missing = set(compress(words, map(is_, ids, repeat(None))))
+            back = {w: self.older[w] for w in missing if w in self.older}
+            self.memo |= back | self.encode_words(missing.difference(back))
+            # The memo may have been emptied since the first look.
+            ids = [self.memo[w] if i is None else i for w, i in zip(words, ids)]
+        return ids
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -121,7 +132,7 @@ class TokenCounter:
     without any merging; only the other words are merged, once each.
     """
 
-    def __init__(self, tokenizer_json: str, memo_words: int = 600_000):
+    def __init__(self, tokenizer_json: str, memo_words: int = 500_000):
         self.encoder = WordEncoder(tokenizer_json, memo_words)
         self.whole = self._prove_whole_tokens() if self.encoder.splits_at_space else {}
         self.counts = dict(self.whole)
@@ -144,12 +155,15 @@ class TokenCounter:
         if not self.encoder.splits_at_space or _CONTROL_SEPARATORS.search(text):
             return len(self.encoder.encode_text(text)) // 4
         words = text.split()
-        if len(self.counts) > self.encoder.memo_words + len(self.whole):
+        counts = list(map(self.counts.get, words))
+        rest = list(compress(words, map(is_, counts, repeat(None))))
+        if not rest:
+            return sum(counts)
+        if len(self.counts) > self.encoder.memo_words:
             self.counts = dict(self.whole)
-        new = set(words).difference(self.counts)
-        if new:
-            self.counts.update((w, len(ids) // 4) for w, ids in self.encoder.encode_words(new).items())
-        return sum(map(self.counts.__getitem__, words))
+        new = set(rest).difference(self.counts)
+        self.counts.update((w, len(ids) // 4) for w, ids in self.encoder.encode_words(new).items())
+        return sum(filter(None, counts)) + sum(map(self.counts.__getitem__, rest))
 
 
 @lru_cache(maxsize=1)
