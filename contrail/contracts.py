@@ -52,6 +52,8 @@ AIRLINES = Contract(
      ("airline_name", "string"), ("country", "string"), ("alliance", "string"),
      ("headquarters_city", "string"), ("founded_year", "bigint"), ("status", "string")) + _AUDIT,
     table="airlines",
+    # Master-data CSV header names.
+    wire={"iata_code": "iata", "icao_code": "icao", "airline_name": "name", "headquarters_city": "hq_city"},
 )
 AIRPORTS = Contract(
     "airports", "airport_id",
@@ -59,6 +61,9 @@ AIRPORTS = Contract(
      ("airport_name", "string"), ("city", "string"), ("country", "string"), ("region", "string"),
      ("timezone", "string"), ("latitude", "double"), ("longitude", "double")) + _AUDIT,
     table="airports",
+    # Master-data CSV header names.
+    wire={"iata_code": "iata", "icao_code": "icao", "airport_name": "name", "timezone": "tz",
+          "latitude": "lat", "longitude": "lon"},
 )
 AIRCRAFT = Contract(
     "aircraft", "aircraft_id",
@@ -73,6 +78,10 @@ ROUTES = Contract(
      ("dest_airport_id", "bigint"), ("distance_km", "double"), ("typical_duration_min", "bigint"),
      ("is_international", "boolean")) + _AUDIT,
     table="routes",
+    # Master-data CSV header names.
+    wire={"route_id": "ROUTE_ID", "airline_id": "AL_ID", "origin_airport_id": "ORIG_ID",
+          "dest_airport_id": "DEST_ID", "distance_km": "DIST_KM", "typical_duration_min": "BLOCK_MIN",
+          "is_international": "INTL_FLAG", "created_at": "CREATED_AT", "updated_at": "UPDATED_AT"},
 )
 CUSTOMERS = Contract(
     "customers", "customer_id",
@@ -80,6 +89,10 @@ CUSTOMERS = Contract(
      ("email", "string"), ("phone", "string"), ("date_of_birth", "date"),
      ("nationality", "string"), ("loyalty_tier", "string")) + _AUDIT,
     table="customers",
+    # Customer-system CSV header names.
+    wire={"customer_id": "CustomerID", "first_name": "FirstName", "last_name": "LastName",
+          "email": "Email", "phone": "Phone", "date_of_birth": "DOB", "nationality": "Nationality",
+          "loyalty_tier": "LoyaltyTier", "created_at": "CreatedAt", "updated_at": "UpdatedAt"},
 )
 FLIGHTS = Contract(
     "flights", "flight_id",
@@ -90,6 +103,14 @@ FLIGHTS = Contract(
      ("actual_arrival_ts", "timestamp"), ("status", "string"), ("delay_minutes", "bigint"),
      ("cancellation_reason", "string"), ("distance_km", "double")) + _AUDIT,
     table="flights",
+    # Flight-operations Parquet field names.
+    wire={"flight_id": "FLIGHT_ID", "flight_number": "FLIGHT_NO", "airline_id": "CARRIER_ID",
+          "aircraft_id": "TAIL_AC_ID", "route_id": "ROUTE_ID", "origin_airport_id": "ORIG_AIRPORT_ID",
+          "dest_airport_id": "DEST_AIRPORT_ID", "scheduled_departure_ts": "SKD_DEP_UTC",
+          "scheduled_arrival_ts": "SKD_ARR_UTC", "actual_departure_ts": "ACT_DEP_UTC",
+          "actual_arrival_ts": "ACT_ARR_UTC", "status": "FLT_STATUS", "delay_minutes": "DELAY_MIN",
+          "cancellation_reason": "CXL_REASON", "distance_km": "DIST_KM", "created_at": "CREATED_TS",
+          "updated_at": "UPDATED_TS"},
 )
 BOOKINGS = Contract(
     "bookings", "booking_id",

@@ -81,4 +81,4 @@ def is_blank(c: str | Column) -> Column:
 def cast_long_text(c: str | Column) -> Column:
     """Integer text (an optional '.0' suffix allowed) to bigint, else null."""
     text = F.regexp_replace(F.trim(col(c)), r"\.0+$", "")
-    return F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))

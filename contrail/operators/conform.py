@@ -186,7 +186,8 @@ def screen_customers(raw: DataFrame) -> DataFrame:
               .groupBy("email").agg(F.min("customer_id").alias("_owner_id")))
     # Rows without an e-mail get a key that matches nothing, so they do not
     # all hash to one shuffle partition.
-    join_key = F.coalesce(F.col("email"), F.concat(F.lit("\u0001"), F.col("customer_id").cast("string")))
+    join_key = F.when(~clean.is_blank("email"), F.col("email")).otherwise(
+        F.concat(F.lit("\u0001"), F.coalesce(F.col("customer_id").cast("string"), F.lit(""))))
     df = (df.withColumn("_email_key", join_key)
           .join(owners.withColumnRenamed("email", "_email_key"), "_email_key", "left"))
     df = df.withColumn("reasons", F.when(

@@ -60,9 +60,8 @@ def removed_keys(screened: DataFrame, key: str) -> DataFrame:
     """Snapshot keys missing from the newest snapshot, with the snapshot date that dropped them."""
     dates = screened.select("extract_date").distinct()
     last_seen = screened.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("extract_date").alias("last_seen"))
-    newest = dates.agg(F.max("extract_date").alias("_newest"))
-    gone = last_seen.join(F.broadcast(newest), F.col("last_seen") < F.col("_newest"))
-    # Snapshot dates are one per delivery day: a small, bounded table.
-    dropped = (gone.join(F.broadcast(dates), F.col("extract_date") > F.col("last_seen"))
-               .groupBy(key, "last_seen").agg(F.min("extract_date").alias("removed_on")))
-    return dropped
+    # Snapshot dates are one per delivery day: a small table, so one task may order it.
+    following = dates.select(F.col("extract_date").alias("last_seen"),
+                             F.lead("extract_date").over(Window.orderBy("extract_date")).alias("removed_on"))
+    return last_seen.join(F.broadcast(following.where("removed_on IS NOT NULL")), "last_seen") \
+        .select(key, "last_seen", "removed_on")

@@ -153,10 +153,7 @@ AS_OF = dt.date(2025, 4, 15)
 
 def bookings_as_of(data: Dataset, as_of: dt.date) -> DataFrame:
     """Bookings as they stood after ``as_of``: only rows and customers delivered by then."""
-    raw = data.raw("bookings").where(F.col("extract_date") <= F.lit(as_of))
-    known = data.accepted_customers.where(F.col("extract_date") <= F.lit(as_of))
-    screened = conform.screen_bookings(raw, known)
-    return versions.current_versions(screened, "booking_id").select(*BOOKING_COLUMNS)
+    return Dataset(data.spark, data.folder, as_of=as_of).current("bookings").select(*BOOKING_COLUMNS)
 
 
 def slice_snapshot(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -35,11 +35,23 @@ WITH customer_screen AS (
     FROM flagged WHERE keep
     WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at ASC NULLS FIRST, extract_date ASC NULLS FIRST,
                  ingestion_timestamp ASC NULLS FIRST, file_name ASC NULLS FIRST, tb ASC NULLS FIRST)
+), standing AS (
+    SELECT * FROM kept
+    QUALIFY coalesce(min(valid_from) OVER (PARTITION BY customer_id ORDER BY updated_at ASC NULLS FIRST, extract_date ASC NULLS FIRST,
+                 ingestion_timestamp ASC NULLS FIRST, file_name ASC NULLS FIRST, tb ASC NULLS FIRST
+                 ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) > valid_from, TRUE)
+), remaining AS (
+    SELECT * FROM standing
+    WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at ASC NULLS FIRST, extract_date ASC NULLS FIRST,
+                 ingestion_timestamp ASC NULLS FIRST, file_name ASC NULLS FIRST, tb ASC NULLS FIRST)
+    QUALIFY row_number() OVER w = 1
+         OR c_tier IS DISTINCT FROM lag(c_tier) OVER w OR c_email IS DISTINCT FROM lag(c_email) OVER w
+         OR c_phone IS DISTINCT FROM lag(c_phone) OVER w
 ), closed AS (
     SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY updated_at ASC NULLS FIRST,
                extract_date ASC NULLS FIRST, ingestion_timestamp ASC NULLS FIRST, file_name ASC NULLS FIRST,
                tb ASC NULLS FIRST) AS next_from
-    FROM kept
+    FROM remaining
 )
 SELECT CAST(('0x' || substr(sha256(CAST(customer_id AS VARCHAR) || '|' || CAST(epoch_us(valid_from) AS VARCHAR)), 1, 15)) AS BIGINT) AS customer_sk,
        customer_id, c_first AS first_name, c_last AS last_name, c_email AS email, c_phone AS phone,

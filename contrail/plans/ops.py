@@ -168,7 +168,10 @@ def assign_seats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_dense_ids(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
-    """Gap-free numbers by first delivery date then booking id; earlier numbers never move."""
+    """Gap-free numbers by first delivery date, then booking id.
+
+    Numbers of earlier deliveries hold as long as no late customer makes an older booking valid.
+    """
     data = Dataset(spark, folder)
     first_seen = (data.daily("bookings").groupBy("booking_id")
                   .agg(F.min("extract_date").alias("first_seen")))
