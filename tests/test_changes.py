@@ -180,3 +180,23 @@ def test_classify_flights_without_arrival(spark, sf0001):
         module.Dataset = original
     assert got == {1: ("diverted", None, True), 2: ("delayed", 15, True), 3: ("arrived", 0, False),
                    4: ("cancelled", 0, False)}
+
+
+def test_history_drops_versions_that_a_later_one_predates(spark):
+    """A version dated by its late arrival, then one with an earlier ``updated_at``."""
+    def row(tier, updated, arrived):
+        return (1, tier, ts(updated) if updated else None, ts(arrived).date(), ts(arrived), "f.csv", [""])
+
+    rows = spark.createDataFrame([
+        row("silver", None, "2025-03-02 02:00:00"),
+        row("gold", None, "2025-03-20 02:00:00"),
+        row("silver", "2025-03-05 00:00:00", "2025-03-21 02:00:00"),
+        row("platinum", "2025-03-10 00:00:00", "2025-03-22 02:00:00"),
+    ], "customer_id bigint, loyalty_tier string, updated_at timestamp, extract_date date, "
+       "ingestion_timestamp timestamp, file_name string, _tiebreak array<string>")
+    got = changes.scd2(rows, "customer_id", ["loyalty_tier"], "customer_sk", ["loyalty_tier"]).orderBy("valid_from").collect()
+    # The null update sorts before the dated ones; each later start closes the version before it.
+    assert all(a.valid_to == b.valid_from for a, b in zip(got, got[1:]))
+    assert all(r.valid_from < r.valid_to for r in got)
+    assert all(a.loyalty_tier != b.loyalty_tier for a, b in zip(got, got[1:]))
+    assert got[-1].is_current and got[-1].loyalty_tier == "platinum"

@@ -87,3 +87,10 @@ def test_seat_labels(spark, k, seat):
 def test_date_key(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 23, 59),)], "t timestamp")
     assert df.select(keys.date_key(F.col("t"))).first()[0] == 20250309
+
+
+def test_ids_keep_the_whole_bigint_range(spark):
+    from contrail.functions.clean import cast_long_text
+    texts = ["9223372036854775807", "9000000000000000000", " 12.0 ", "9223372036854775808", "1e3", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
+    assert [r[0] for r in df.select(cast_long_text("t")).collect()] == [2**63 - 1, 9 * 10**18, 12, None, None, None]
