@@ -109,10 +109,10 @@ def candidate_pairs(members: DataFrame, turn: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of a document and a centre of one of its buckets, if their classes differ.
 
     ``members`` has ``bucket``, ``id`` and ``class_id``. The two centres are the members with the
-    least and greatest hash for the turn, found by an aggregate. The order is the same in all
-    buckets, so texts that share many buckets mostly meet the same few centres.
+    least and greatest hash for the bucket and turn, found by an aggregate, so a bucket gives at
+    most twice as many pairs as it has members and a text meets other centres in each bucket.
     """
-    order = F.xxhash64("id", F.lit(turn))
+    order = F.xxhash64("id", "bucket", F.lit(turn))
     member = F.struct("id", "class_id")
     centres = members.groupBy("bucket").agg(
         F.min_by(member, order).alias("first"), F.max_by(member, order).alias("last"),
