@@ -41,6 +41,18 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Python workers look for this package where the running program found it.
+
+    Needed where the repository is neither installed nor the working folder.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 

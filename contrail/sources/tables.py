@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import contracts
-from contrail.session import ensure_utc
+from contrail.session import ensure_utc, let_workers_import
 
 FEED_TABLES = ("airlines", "airports", "aircraft", "routes", "customers", "flights",
                "bookings", "feedback", "payment_envelopes", "baggage_lines")
@@ -21,6 +21,7 @@ DELIVERY_TABLES = ("extract_manifest", "landing_files")
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     ensure_utc(spark)
+    let_workers_import(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
