@@ -68,21 +68,25 @@ def as_text(sketch_col: str) -> Column:
     return F.array_join(F.transform(F.col(sketch_col), lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
-def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id", ids: DataFrame | None = None) -> DataFrame:
     """Add ``next_<column>`` from the document with the next id; the last takes them from the first.
 
     Ids are cut into as many ranges as there are shuffle partitions, and the first document of
     each range is also sent to the range before it, so a task sees one range and one document
     more. Equal ids are ordered by ``columns``. Rows without an id have no next document.
+    ``ids`` is a frame with the same ids that is cheaper to read, such as the table that
+    ``docs`` was computed from.
     """
+    ids = docs if ids is None else ids
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     i = F.col(id_col)
     steps = [k / ranges for k in range(ranges)]
-    cuts = docs.agg(F.percentile_approx(id_col, steps, 100 * ranges)).first()[0] or []
+    cuts = ids.agg(F.percentile_approx(id_col, steps, 100 * ranges)).first()[0] or []
     bounds = F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<long>")
     spread = F.pmod(F.xxhash64(*columns), F.lit(ranges)).cast("int")
-    in_range = F.when(i.isNull(), -1 - spread).otherwise(F.size(F.filter(bounds, lambda c: c <= i)))
-    heads = docs.where(i.isNotNull()).groupBy(in_range.alias("r")).agg(F.min(id_col).alias("head")).orderBy("r").collect()
+    known_range = F.size(F.filter(bounds, lambda c: c <= i))
+    in_range = F.when(i.isNull(), -1 - spread).otherwise(known_range)
+    heads = ids.where(i.isNotNull()).groupBy(known_range.alias("r")).agg(F.min(id_col).alias("head")).orderBy("r").collect()
     before = F.lit(None).cast("int")
     if heads:
         pairs = zip(heads, [heads[-1], *heads[:-1]])

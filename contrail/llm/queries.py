@@ -95,7 +95,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def edit_stable_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy whose second half comes from the next document."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(with_sketch(docs, name="own"), ["text", "own"])
+    docs = with_next(with_sketch(docs, name="own"), ["text", "own"], ids=docs)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
     docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "own", "next_own", edited.alias("edited"))
