@@ -9,6 +9,8 @@ many processes, and points later than all registers are never drawn.
 
 Registers are cut into bands. Documents that agree in a band share a bucket; each is compared
 with centres of the bucket, exactly, on the whole shingle multisets. Links join into classes.
+Texts whose buckets then still hold several classes are joined on their rarest shingles: two
+texts can only be similar enough if they share one early enough in that order.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from contrail.session import fresh_dir
 
 BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
+CENTRE_TURNS = 2  # they only save the join on rare shingles work; it finds every link that they leave
+SLOTS = 1 << 20  # counters of how common shingles are; shingles that share one only look more common
 
 
 def _processes(bags: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
@@ -123,14 +127,67 @@ def candidate_pairs(members: DataFrame, turn: int) -> DataFrame:
         F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
 
 
-def duplicate_classes(docs: DataFrame, similarity: float = 0.8, settled: float = 1e-4, id_col: str = "doc_id",
+def _numbered(text: str) -> np.ndarray:
+    """The shingle multiset as a set: a hash for each repeat of a shingle."""
+    shingles, counts = shingle_bag(text)
+    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(shingles, counts) + repeat.astype("uint64"))
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many texts hold a shingle, at least, by the shingle's slot."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(SLOTS, dtype="int64")
+        for batch in batches:
+            for t in batch["text"]:
+                np.add.at(seen, (_numbered(t) & np.uint64(SLOTS - 1)).astype("int64"), 1)
+        slots = np.flatnonzero(seen)
+        yield pd.DataFrame({"slot": slots, "n": seen[slots]})
+
+    out = np.zeros(SLOTS, dtype="int64")
+    found = texts.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    out[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def rare_shingle_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Every pair ``a`` < ``b`` of different classes that can have the similarity, from ``id``, ``class_id`` and ``text``.
+
+    All texts order their shingles alike, rare ones first. What precedes the first shingle that
+    two texts share is in one of them only, so its places bound how much they can share.
+    """
+    common = shingle_counts(texts)
+    share = similarity / (1 + similarity)  # of both sizes together, what similar texts have in common
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), 500):
+                parts = []
+                for key, group, text in batch.iloc[i:i + 500][["id", "class_id", "text"]].itertuples(index=False):
+                    h = _numbered(text)
+                    n = common[(h & np.uint64(SLOTS - 1)).astype("int64")]
+                    first = np.lexsort((h, n))[:len(h) - int(np.ceil(similarity * len(h) - 1e-6)) + 1]
+                    at = np.flatnonzero(n[first] > 1)  # the others are in this text only
+                    parts.append(pd.DataFrame({"shingle": h[first[at]].view("int64"), "id": key, "class_id": group,
+                                               "size": len(h), "rest": len(h) - at}))
+                yield pd.concat(parts)
+
+    rows = texts.mapInPandas(rarest, "shingle long, id long, class_id long, size long, rest long")
+    a, b = rows.alias("a"), rows.alias("b")
+    possible = F.least("a.rest", "b.rest") >= share * (F.col("a.size") + F.col("b.size")) - 1e-6
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
+                  & (F.col("a.class_id") != F.col("b.class_id")) & possible) \
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
+def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``doc_id``, ``class_id`` (the least id of its class) and ``links`` for each document id.
 
     Documents belong to one class if a chain of texts with at least the given similarity
-    connects them. Buckets that still hold several classes are compared again with new centres
-    until a turn adds fewer links than ``settled`` times the texts compared (0: until it adds none);
-    buckets of up to three texts are complete after the first turn.
+    connects them. Texts meet centres of their buckets first. Buckets of up to three texts are
+    complete then; texts of larger ones that still hold several classes are compared with every
+    text of another class that their rare shingles allow, so that no link between classes is left.
     ``links`` counts the verified links that built the classes. Equal texts are grouped first and
     not expanded into pairs. Texts without words are alone in their class. Rows without an id
     cannot be named in the result and are left out; rows that share an id count as one document.
@@ -153,22 +210,30 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, settled: float =
 
     links = spark.createDataFrame([], "a long, b long")
     classes = spark.createDataFrame([], "node long, root long")
-    turn, n_compared = 0, compared.count()
-    while True:
-        now = members if turn == 0 else members.where("size > 3")
-        now = now.join(classes.withColumnRenamed("node", "id"), "id", "left") \
-            .select("bucket", "id", F.coalesce("root", "id").alias("class_id"))
-        sides = (candidate_pairs(now, turn)
-                 .join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(classes.withColumnRenamed("node", "id"), "id", "left") \
+            .withColumn("class_id", F.coalesce("root", "id")).drop("root")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        sides = (pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
         found = sides.mapInPandas(_similarity, "a long, b long, similarity double")
-        new = stored(found.where(F.col("similarity") >= similarity).select("a", "b").distinct(), f"links-{turn}")
-        added = new.count()
-        if added:
-            links, turn = links.union(new), turn + 1
-            classes = connected_components(links)
-        if added <= settled * n_compared:
-            break
+        return stored(found.where(F.col("similarity") >= similarity).select("a", "b").distinct(), name)
+
+    def joined(new: DataFrame) -> DataFrame:
+        return connected_components(classes.select(F.col("root").alias("a"), F.col("node").alias("b")).union(new))
+
+    for turn in range(CENTRE_TURNS):
+        now = placed(members if turn == 0 else members.where("size > 3"))
+        new = verified(candidate_pairs(now, turn), f"links-{turn}")
+        links, classes = links.union(new), joined(new)
+    large = placed(members.where("size > 3"))
+    mixed = large.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
+    open_ids = large.join(mixed, "bucket").select("id").distinct()
+    rest = stored(placed(compared.join(open_ids, "id")), "open")
+    new = verified(rare_shingle_pairs(rest, similarity), "links-rest")
+    links, classes = links.union(new), joined(new)
 
     copies = signed.select("id", *same).join(distinct.select("bag", "band", F.col("id").alias("node")), ["bag", "band"])
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))

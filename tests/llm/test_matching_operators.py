@@ -41,10 +41,21 @@ def test_classes_equal_brute_force(spark):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
     docs = spark.createDataFrame([*enumerate(texts), (None, texts[0]), (0, texts[0])], "doc_id long, text string")
-    got = {r.doc_id: r.class_id for r in duplicate_classes(docs, settled=0).collect()}
+    got = {r.doc_id: r.class_id for r in duplicate_classes(docs).collect()}
     assert got == dict(enumerate(root))
 
 
+def test_close_pair_among_many_distant_copies(spark):
+    rng = np.random.default_rng(8)
+    base = _text(rng, 200)
+    texts = [[f"own{i}-{k}" for k in range(6 if i < 2 else 50)] + base for i in range(1500)]
+    a, b, c = (shingle_bag(" ".join(t)) for t in texts[:3])
+    assert weighted_jaccard(a, b) >= 0.8 > weighted_jaccard(a, c)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in duplicate_classes(docs).collect()}
+    assert got == {i: i for i in range(1500)} | {1: 0}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
