@@ -27,9 +27,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate class."""
-    classes = duplicate_classes(docs)
-    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate class, the one with the least id.
+
+    Rows are numbered and stored first, so missing, shared and repeated ids do no harm. A text
+    without words is a copy of the very same text only.
+    """
+    path = fresh_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    classes = duplicate_classes(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "class_id")
+    has_words = F.col("text").rlike(r"[^\t-\r ]")
+    keys = [F.when(has_words, F.col("class_id")).alias("class"), F.when(~has_words, F.col("text")).alias("blank")]
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id", "text").join(classes, "_row").groupBy(*keys).agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
