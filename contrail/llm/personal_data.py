@@ -36,7 +36,7 @@ FIXED = {
 PROPOSALS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]++)++",
     "phone": r"(?<![0-9+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])",
-    "key": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,200}[0-9])(?![0-9]++(?![A-Za-z_+/=-]))[A-Za-z0-9_+/=-]{16,200}+(?![A-Za-z0-9_+/=-])",
+    "key": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])(?![0-9]++(?![A-Za-z_+/=-]))[A-Za-z0-9_+/=-]{16,}+",
 }
 # A text without a match of the first expression has none of the second; it is much cheaper.
 MAY_HOLD = {"email": "@", "phone": "+"}
