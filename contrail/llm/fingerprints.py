@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from contrail.llm.words import with_computed
 
 WINDOW = 3
-SKETCH = 256
 
 
 def _word_codes(text: Column) -> Column:
@@ -44,28 +43,45 @@ def with_anchors(docs: DataFrame, text_col: str = "text", name: str = "anchors")
     return with_computed(coded, {name: anchors}).drop("_codes")
 
 
-def with_sketch(docs: DataFrame, text_col: str = "text", name: str = "sketch") -> DataFrame:
-    """Add the ``SKETCH`` smallest distinct anchor hashes of each whole text, ascending.
+def with_steps(docs: DataFrame, text_col: str = "text", name: str = "steps") -> DataFrame:
+    """Add all anchors of each whole text in text order, each with its distance in words from the one before.
 
-    Texts of common length keep all their anchors.
+    A step is one number, the distance above the anchor's 32 bits. Distances add up to the positions,
+    and an edit elsewhere in the text leaves them alone.
     """
-    coded = with_computed(docs, {"_codes": _word_codes(F.col(text_col))})
-    anchors = F.when(F.size("_codes").between(1, WINDOW - 1), F.array(F.hash("_codes"))).otherwise(
-        F.array_compact(F.transform(_places("_codes"), lambda i: _anchor("_codes", i))))
-    return with_computed(coded, {name: F.slice(F.sort_array(F.array_distinct(anchors)), 1, SKETCH)}).drop("_codes")
+    def step(a: Column, i: Column) -> Column:
+        before = F.coalesce(F.get("_anchors", i - 1)["position"], F.lit(0))
+        return F.shiftleft((a["position"] - before).cast("long"), 32).bitwiseOR(a["anchor"].cast("long").bitwiseAND(0xFFFFFFFF))
+
+    found = with_anchors(docs, text_col, "_anchors")
+    return with_computed(found, {name: F.transform("_anchors", step)}).drop("_anchors")
+
+
+def with_numbered(docs: DataFrame, steps: str, name: str) -> DataFrame:
+    """Add the steps as a set that keeps repeats: the second and later ones of a step are hashed with their number."""
+    df = with_computed(docs, {"_sorted": F.sort_array(steps)})
+    places = F.when(F.size("_sorted") > F.size(F.array_distinct("_sorted")), F.sequence(F.lit(0), F.size("_sorted") - 1))
+    df = with_computed(df, {"_starts": F.filter(places, lambda i: (i == 0) | (F.get("_sorted", i) != F.get("_sorted", i - 1)))})
+
+    def run(start: Column, k: Column) -> Column:
+        end = F.coalesce(F.get("_starts", k + 1), F.size("_sorted"))
+        value = F.get("_sorted", start)
+        return F.transform(F.sequence(start, end - 1), lambda i: F.when(i == start, value).otherwise(F.xxhash64(value, i - start)))
+
+    numbered = F.coalesce(F.flatten(F.transform("_starts", run)), F.col("_sorted"))
+    return with_computed(df, {name: numbered}).drop("_sorted", "_starts")
 
 
 def likeness(a: str, b: str) -> Column:
-    """Jaccard similarity of two texts' anchors, estimated from sketches; 1 for two texts without anchors."""
-    a, b = F.col(a), F.col(b)
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    shared = F.size(F.array_intersect(F.array_intersect(union, a), b))
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), F.lit(1.0)).otherwise(shared / F.size(union))
+    """Jaccard similarity of two texts' numbered steps; 1 for two texts without anchors."""
+    shared = F.size(F.array_intersect(a, b))
+    total = F.size(a) + F.size(b) - shared
+    return F.when(total == 0, F.lit(1.0)).otherwise(shared / total)
 
 
-def as_text(sketch_col: str) -> Column:
-    """A sketch as text, eight hexadecimal digits an anchor."""
-    return F.array_join(F.transform(F.col(sketch_col), lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+def as_text(steps: str) -> Column:
+    """Steps as text, nine hexadecimal digits each: the distance and the anchor."""
+    return F.array_join(F.transform(F.col(steps), lambda x: F.lpad(F.hex(x), 9, "0")), "")
 
 
 def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id", ids: DataFrame | None = None) -> DataFrame:

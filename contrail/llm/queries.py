@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.decontamination import find_leaks
-from contrail.llm.fingerprints import as_text, likeness, with_next, with_sketch
+from contrail.llm.fingerprints import as_text, likeness, with_next, with_numbered, with_steps
 from contrail.llm.language import fit_language_models, predict_language
 from contrail.llm.licences import find_licences
 from contrail.llm.personal_data import KINDS, fit_span_model, with_personal_data
@@ -95,14 +95,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def edit_stable_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy whose second half comes from the next document."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(with_sketch(docs, name="own"), ["text", "own"], ids=docs)
+    docs = with_next(docs, ["text"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "own", "next_own", edited.alias("edited"))
-    docs = with_sketch(docs, "edited", "changed")
+    docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
+    for text in ("text", "next_text", "edited"):
+        docs = with_numbered(with_steps(docs, text, f"{text}_steps"), f"{text}_steps", f"{text}_set")
     return docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                       as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),
-                       likeness("own", "changed").alias("near_edited"), likeness("own", "next_own").alias("near_next"))
+                       as_text("text_steps").alias("fingerprint"), as_text("edited_steps").alias("edited_fingerprint"),
+                       likeness("text_set", "edited_set").alias("near_edited"), likeness("text_set", "next_text_set").alias("near_next"))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
