@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -42,20 +43,17 @@ class LicenceMatcher:
             self.templates.append((name, bigrams, size, least, most))
 
     def _passages(self, t: int, at: np.ndarray, bigrams: list) -> Iterator[tuple[float, int, int]]:
-        """Likeness and first and last bigram of passages like template ``t``, from left to right."""
+        """Likeness and first and last bigram of passages like template ``t``.
+
+        Each start gives its best passage and the shorter ones that were best up to their end.
+        """
         _, wanted, size, least, most = self.templates[t]
         if len(at) < least:
             return
         starts = np.flatnonzero(at[least - 1:] - at[:len(at) - least + 1] < most)
-        free_from, best = 0, None
         for i in starts.tolist():
-            if best and at[i] > best[2]:
-                yield best
-                free_from, best = best[2] + 1, None
-            if at[i] < free_from:
-                continue
             used: Counter = Counter()
-            matched = 0
+            matched, best = 0, 0.0
             for j in at[i:].tolist():
                 n = j - int(at[i]) + 1
                 if n > most:
@@ -65,10 +63,32 @@ class LicenceMatcher:
                     used[b] += 1
                     matched += 1
                     likeness = 2 * matched / (n + size)
-                    if likeness >= self.limit and (best is None or likeness > best[0]):
-                        best = (likeness, int(at[i]), j)
-        if best:
-            yield best
+                    if likeness >= self.limit and likeness > best:
+                        best = likeness
+                        yield likeness, int(at[i]), j
+
+    def _copies(self, t: int, at: np.ndarray, bigrams: list) -> list[tuple[float, int, int]]:
+        """The passages without common words that are most like template ``t`` taken together.
+
+        A passage from the middle of one copy to the middle of the next can be more alike than
+        either, so choosing the most alike one first would lose a copy. Likeness counts from a
+        point at which two passages at the limit are worth less than one whole copy.
+        """
+        least_worth = (3 * self.limit - 1) / 2
+        ends, totals, chosen = [-2], [0.0], [None]  # best choice up to each end, and its last passage with what precedes it
+        for passage in sorted(self._passages(t, at, bigrams), key=lambda p: (p[2], p[1])):
+            likeness, first, last = passage
+            before = bisect_right(ends, first - 2) - 1
+            total = totals[before] + likeness - least_worth
+            if total > totals[-1] + 1e-12:
+                ends.append(last)
+                totals.append(total)
+                chosen.append((passage, chosen[before]))
+        out, rest = [], chosen[-1]
+        while rest:
+            passage, rest = rest
+            out.append(passage)
+        return out
 
     def find(self, text: str | None) -> list[dict]:
         """Passages in text order, as character offsets; of overlapping ones the most alike stays."""
@@ -79,7 +99,7 @@ class LicenceMatcher:
             for t in self.having.get(b, ()):
                 hits.setdefault(t, []).append(i)
         found = [(likeness, -first, last, self.templates[t][0])
-                 for t, at in hits.items() for likeness, first, last in self._passages(t, np.array(at), bigrams)]
+                 for t, at in hits.items() for likeness, first, last in self._copies(t, np.array(at), bigrams)]
         if not found:
             return []
         spans = [m.span() for m in WORD.finditer(text)]
