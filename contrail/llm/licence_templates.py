@@ -54,6 +54,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "Licensed under the GNU General Public License v3.0.",
+        "Licensed under the GPL v3.",
         """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
         Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
         option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
@@ -69,6 +70,36 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
         binary, for any purpose, commercial or non-commercial, and by any means.""",
     ),
+    "EPL-1.0": (
+        "Licensed under the Eclipse Public License 1.0.",
+        """All rights reserved. This program and the accompanying materials are made available under the terms of the
+        Eclipse Public License v1.0 which accompanies this distribution, and is available at
+        http://www.eclipse.org/legal/epl-v10.html""",
+    ),
+    "EPL-2.0": (
+        "Licensed under the Eclipse Public License 2.0.",
+        """This program and the accompanying materials are made available under the terms of the Eclipse Public License
+        2.0 which is available at https://www.eclipse.org/legal/epl-2.0/""",
+    ),
+    "BSL-1.0": (
+        """Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at
+        http://www.boost.org/LICENSE_1_0.txt)""",
+    ),
+    "Zlib": (
+        """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+        held liable for any damages arising from the use of this software. Permission is granted to anyone to use this
+        software for any purpose, including commercial applications, and to alter it and redistribute it freely,
+        subject to the following restrictions: 1. The origin of this software must not be misrepresented; you must not
+        claim that you wrote the original software. If you use this software in a product, an acknowledgment in the
+        product documentation would be appreciated but is not required. 2. Altered source versions must be plainly
+        marked as such, and must not be misrepresented as being the original software. 3. This notice may not be
+        removed or altered from any source distribution.""",
+    ),
+    "CC0-1.0": (
+        "This work is licensed under a Creative Commons Zero v1.0 Universal License.",
+        """To the extent possible under law, the author has waived all copyright and related or neighboring rights to
+        this work.""",
+    ),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -82,3 +113,41 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
 }
+
+
+def _gnu(name: str, short: str, version: str, subject: str) -> tuple[str, ...]:
+    """The notices of a GNU licence, which differ in its name and version only."""
+    return (
+        f"This work is licensed under the GNU {name}, version {version}.",
+        f"Licensed under the GNU {name} v{version if '.' in version else version + '.0'}.",
+        f"Licensed under the {short} v{version}.",
+        f"""This {subject} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
+        published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+        later version. This {subject} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+        without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name}
+        for more details.""",
+    )
+
+
+def _creative_commons(kind: str, name: str, version: str) -> tuple[str, ...]:
+    scope = {"4.0": "International", "3.0": "Unported"}.get(version, "Generic")
+    return (f"Licensed under CC {kind} {version}.",
+            f"This work is licensed under a Creative Commons {name} {version} {scope} License.")
+
+
+for _id, _notices in {
+    "GPL-2.0": _gnu("General Public License", "GPL", "2", "program"),
+    "LGPL-2.0": _gnu("Library General Public License", "LGPL", "2", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "LGPL", "2.1", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "LGPL", "3", "program"),
+    "AGPL-3.0": _gnu("Affero General Public License", "AGPL", "3", "program"),
+}.items():
+    TEMPLATES[_id] = _notices
+
+for _kind, _name in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        TEMPLATES.setdefault(f"CC-{_kind}-{_version}", _creative_commons(_kind, _name, _version))
