@@ -48,7 +48,9 @@ class WordEncoder:
         self.memo: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self._letters: dict[str, bytes] = {}
-        self._tails = {t: self.encode_text(t) for t in ".,"}
+        self._tails = {t: self.encode_text(t) for t in ".," if self.encode_text("own" + t) == self.encode_text("own") + self.encode_text(t)}
+        normal = self.tokenizer.normalizer
+        self._ignores_case = normal is not None and normal.normalize_str("AZÉŽ") == normal.normalize_str("azéž")
         self.splits_at_space = self._splits_at_space()
         vocab = self.tokenizer.get_vocab(with_added_tokens=False)
         self._ends_word = np.zeros(max(vocab.values(), default=0) + 1, dtype=bool)
@@ -70,8 +72,8 @@ class WordEncoder:
         sent joined by spaces, many a call, and cut where a token ends a word."""
         plain, rest = {}, []
         for w in words:
-            core = w[:-1] if w[-1] in ".," else w
-            low = core.lower()
+            core = w[:-1] if w[-1] in self._tails else w
+            low = core.lower() if self._ignores_case else core
             if low.isalpha() and (low.isascii() or max(low) < "ɐ"):
                 plain[w] = low
             else:
