@@ -15,12 +15,15 @@ from contrail.llm.personal_data import KINDS, fit_span_model, with_personal_data
 from contrail.llm.near_duplicates import duplicate_classes
 from contrail.llm.packing import pack_documents
 from contrail.llm.quality import KEEP_SCORE, fit_quality_model, score_quality
+from contrail.llm.target_sampling import draw_like_target
 from contrail.llm.token_counts import count_tokens
 from contrail.llm.token_files import read_documents, write_token_files
+from contrail.llm.url_filter import judge_pages
 from contrail.session import fresh_dir
 from contrail.sources.tables import read_table
 
 END_ID = 2
+PAGE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
 def word_tokenizer() -> str:
@@ -125,3 +128,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [number(k).alias(f"n_{k}") for k in KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("personal_data")).alias("spans"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of each document for resembling the benchmark texts, and the rank of those drawn."""
+    return draw_like_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, longest fitting rule and verdict of each page."""
+    return judge_pages(read_table(spark, folder, "pages").select("page_id", "url"), PAGE_RULES) \
+        .select("page_id", "host", "path", "rule", "verdict")
