@@ -165,8 +165,8 @@ def screen_routes(raw: DataFrame) -> DataFrame:
     return _finish(df, "routes")
 
 
-def screen_customers(raw: DataFrame) -> DataFrame:
-    """Customers, including ``duplicate_email``: the lowest id owning an e-mail keeps it."""
+def screen_customer_rows(raw: DataFrame) -> DataFrame:
+    """Customers by the rules that look at one row; ``with_email_owners`` adds ``duplicate_email``."""
     df = _prepare(raw).withColumns({
         "first_name": clean.trim_ascii("first_name"),
         "last_name": clean.trim_ascii("last_name"),
@@ -176,24 +176,38 @@ def screen_customers(raw: DataFrame) -> DataFrame:
         "date_of_birth": clean.parse_mixed_date("date_of_birth"),
         "loyalty_tier": clean.fold_lower("loyalty_tier"),
     })
-    df = evaluated_once(df, "_base", reasons_column([
+    df = with_reasons(df, [
         ("null_required", F.col("customer_id").isNull()),
         ("null_email", clean.is_blank("email")),
         ("bad_date", ~clean.is_blank("_dob_text") & F.col("date_of_birth").isNull()),
         ("bad_domain", _not_in(F.col("loyalty_tier"), LOYALTY_TIERS)),
-    ]))
-    owners = (df.where((F.size("_base") == 0) & ~clean.is_blank("email"))
-              .groupBy("email").agg(F.min("customer_id").alias("_owner_id")))
+    ])
+    return _finish(df, "customers")
+
+
+def email_owners(rows: DataFrame) -> DataFrame:
+    """``email`` and ``owner_id``, the lowest customer id with an otherwise accepted row of that e-mail."""
+    return (rows.where((F.size("reasons") == 0) & ~clean.is_blank("email"))
+            .groupBy("email").agg(F.min("customer_id").alias("owner_id")))
+
+
+def with_email_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """Reject customer rows whose e-mail a lower id owns."""
     # Rows without an e-mail get a key that matches nothing, so they do not
     # all hash to one shuffle partition.
     join_key = F.when(~clean.is_blank("email"), F.col("email")).otherwise(
         F.concat(F.lit("\u0001"), F.coalesce(F.col("customer_id").cast("string"), F.lit(""))))
-    df = (df.withColumn("_email_key", join_key)
-          .join(owners.withColumnRenamed("email", "_email_key"), "_email_key", "left"))
-    df = df.withColumn("reasons", F.when(
-        _flag(F.col("customer_id") > F.col("_owner_id")),
-        F.array_append(F.col("_base"), F.lit("duplicate_email"))).otherwise(F.col("_base")))
-    return _finish(df, "customers")
+    df = (rows.withColumn("_email_key", join_key)
+          .join(owners.select(F.col("email").alias("_email_key"), "owner_id"), "_email_key", "left"))
+    return df.withColumn("reasons", F.when(
+        _flag(F.col("customer_id") > F.col("owner_id")),
+        F.array_append(F.col("reasons"), F.lit("duplicate_email"))).otherwise(F.col("reasons"))).select(*rows.columns)
+
+
+def screen_customers(raw: DataFrame) -> DataFrame:
+    """Customers, including ``duplicate_email``: the lowest id owning an e-mail keeps it."""
+    rows = screen_customer_rows(raw)
+    return with_email_owners(rows, email_owners(rows))
 
 
 def flight_warnings() -> Column:
@@ -222,26 +236,31 @@ def screen_flights(raw: DataFrame) -> DataFrame:
     return _finish(df, "flights", extra=("warnings",))
 
 
-def screen_bookings(raw: DataFrame, accepted_customers: DataFrame) -> DataFrame:
-    """Bookings; ``accepted_customers`` holds ``customer_id`` of accepted customer rows."""
-    known = accepted_customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
+def screen_booking_rows(raw: DataFrame) -> DataFrame:
+    """Bookings by the rules that look at one row; ``screen_bookings`` adds ``orphan_customer``."""
     df = _prepare(raw).withColumns({
         "booking_ref": clean.trim_ascii("booking_ref"),
         "booking_status": clean.fold_lower("booking_status"),
         "cabin_class": clean.fold_lower("cabin_class"),
         "fare_amount": clean.parse_money("fare_amount"),
     })
-    df = df.join(known, "customer_id", "left")
     df = with_reasons(df, [
         ("null_required", _any_null("booking_id", "booking_ref", "flight_id", "booking_ts")),
         ("bad_fare", F.col("fare_amount").isNull()),
         ("bad_domain", _not_in(F.col("booking_status"), BOOKING_STATUS)
          | _not_in(F.col("cabin_class"), CABIN_CLASSES)),
-        ("orphan_customer", F.col("_known").isNull()),
     ])
     return _finish(df, "bookings")
 
 
+def screen_bookings(raw: DataFrame, accepted_customers: DataFrame) -> DataFrame:
+    """Bookings; ``accepted_customers`` holds ``customer_id`` of accepted customer rows."""
+    rows = screen_booking_rows(raw)
+    known = accepted_customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    orphan = F.when(F.col("_known").isNull(), F.array_append(F.col("reasons"), F.lit("orphan_customer")))
+    return rows.join(known, "customer_id", "left").withColumn("reasons", F.coalesce(orphan, F.col("reasons"))).select(*rows.columns)
+
+
 def transaction_fields(envelopes: DataFrame) -> list[str]:
     return envelopes.schema["transactions"].dataType.elementType.fieldNames()
 
