@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from contrail import contracts
 from contrail.operators import conform, versions
+from contrail.session import ensure_utc
+from contrail.sources import landing
+from contrail.sources.extract_files import READERS
 from contrail.sources.tables import read_feed, read_table
 
 
@@ -90,6 +93,33 @@ class Dataset:
         return versions.daily_versions(self.screened(entity), c.key)
 
 
+class LandedExtracts(Dataset):
+    """The feeds of a landing folder, ``<system code>/extract_date=<day>/<extract file>``."""
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """Every extract file, also empty ones."""
+        ensure_utc(self.spark)
+        return landing.discover(landing.list_landing(self.spark, self.folder))
+
+    @cached_property
+    def _paths(self) -> dict[str, tuple[tuple[str, str | None], list[str]]]:
+        found: dict[str, tuple[tuple[str, str | None], list[str]]] = {}
+        for r in self.files.where("size_bytes > 0").orderBy("path").collect():
+            found.setdefault(r["entity"], ((r["format"], r["json_style"]), []))[1].append(f"{self.folder}/{r['path']}")
+        return found
+
+    @property
+    def entities(self) -> list[str]:
+        """Entities with at least one file that is not empty."""
+        return [c.entity for c in contracts.ALL if c.entity in self._paths]
+
+    def raw(self, entity: str) -> DataFrame:
+        kind, paths = self._paths[entity]
+        rows = READERS[kind](self.spark, paths, entity)
+        return rows if self.as_of is None else rows.where(F.col("extract_date") <= F.lit(self.as_of))
+
+
 def contract_columns(entity: str) -> list[str]:
     return contracts.BY_ENTITY[entity].names
 

@@ -33,3 +33,36 @@ def bronze(spark: SparkSession, folder: str, table: str, rows: list[dict], defau
     base = {**LINEAGE_DEFAULTS, **(defaults or {})}
     full = [tuple({**base, **r}.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(full, schema)
+
+
+FEEDS = ("airlines", "airports", "aircraft", "routes", "customers", "flights", "bookings", "feedback", "payment_envelopes", "baggage_lines")
+
+
+def write_feeds(spark: SparkSession, schemas: str, folder: str, rows: dict[str, list[dict]]) -> str:
+    """A feed folder with the given partial rows; feeds without any are empty tables."""
+    for table in FEEDS:
+        bronze(spark, schemas, table, rows.get(table, [])).coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def customer(key: int, day: int, email: str, **more) -> dict:
+    """An acceptable customer row delivered on a day of March 2025. People and addresses are made up."""
+    at = ts(f"2025-03-{day:02d} 01:00:00")
+    return {"customer_id": key, "first_name": "Ann", "last_name": "Example", "email": email, "loyalty_tier": "gold",
+            "created_at": at, "updated_at": at, "ingestion_timestamp": at, "extract_date": at.date(),
+            "file_name": f"PROD_CRM_CUSTOMERS_202503{day:02d}_AAAAAA0000.csv", **more}
+
+
+def booking(key: int, day: int, customer_id: int, **more) -> dict:
+    """An acceptable booking row delivered on a day of March 2025."""
+    at = ts(f"2025-03-{day:02d} 02:00:00")
+    return {"booking_id": key, "booking_ref": f"REF{key:03d}", "customer_id": customer_id, "flight_id": 1, "booking_ts": at,
+            "cabin_class": "economy", "fare_amount": "$10.50", "booking_status": "confirmed", "created_at": at, "updated_at": at,
+            "ingestion_timestamp": at, "extract_date": at.date(), "file_name": f"PROD_PSS_BOOKINGS_202503{day:02d}_AAAAAA0000.csv", **more}
+
+
+def airline(key: int, day: int, **more) -> dict:
+    at = ts(f"2025-03-{day:02d} 01:10:00")
+    return {"airline_id": key, "iata_code": f"A{key}", "icao_code": f"AA{key}", "airline_name": "Made Up Air", "status": "active",
+            "created_at": at, "updated_at": at, "ingestion_timestamp": at, "extract_date": at.date(),
+            "file_name": f"PROD_MDM_AIRLINES_202503{day:02d}_AAAAAA0000.csv", **more}
