@@ -135,8 +135,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 encoder = worker_encoder(tokenizer_json)
                 writer = TokenFileWriter(filesystem.open_output_stream(f"{folder}/{name}", compression=None))
             known = batch["doc_id"].notna()
-            for doc_id, has_id, text in zip(batch["doc_id"], known, batch["text"]):
-                writer.add(int(doc_id) if has_id else None, encoder.encode(text) + end)
+            for doc_id, has_id, ids in zip(batch["doc_id"], known, encoder.encode_texts(batch["text"])):
+                writer.add(int(doc_id) if has_id else None, ids + end)
         if writer is not None:
             writer.finish()
             writer.stream.close()

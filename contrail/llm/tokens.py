@@ -2,17 +2,17 @@
 
 A tokenizer that drops white space and never joins text across it gives a text
 the concatenation of its words' ids. ``WordEncoder`` uses this: the tokenizers
-library encodes every distinct word once per task and a bounded memo supplies
-repeats. For any other tokenizer the library encodes whole texts.
+library encodes the distinct words of many texts together and a bounded memo
+supplies repeats. For any other tokenizer the library encodes whole texts.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import compress, repeat
-from operator import is_
+from operator import add, is_
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,9 @@ import numpy as np
 WORD_END = "</w>"
 # Separators that str.split() treats as white space and tokenizers as symbols.
 _CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
+# Latin letters that keep their length in lower case, then ASCII punctuation but no apostrophe.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+GROUP_CHARS = 1 << 20
 
 
 def load_tokenizer_json(path: str) -> str:
@@ -48,7 +51,7 @@ class WordEncoder:
         self.memo: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self._letters: dict[str, bytes] = {}
-        self._tails = {t: self.encode_text(t) for t in ".," if self.encode_text("own" + t) == self.encode_text("own") + self.encode_text(t)}
+        self._tails: dict[str, bytes | None] = {"": b""}
         normal = self.tokenizer.normalizer
         self._ignores_case = normal is not None and normal.normalize_str("AZÉŽ") == normal.normalize_str("azéž")
         self.splits_at_space = self._splits_at_space()
@@ -67,20 +70,29 @@ class WordEncoder:
     def encode_text(self, text: str) -> bytes:
         return _ids_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _tail(self, tail: str) -> bytes | None:
+        """The ids of closing punctuation if it always has ids of its own."""
+        if tail not in self._tails:
+            ids = self.encode_text(tail)
+            self._tails[tail] = ids if self.encode_text("own" + tail) == self.encode_text("own") + ids else None
+        return self._tails[tail]
+
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Ids of each word. Words of Latin letters, with at most a final stop or comma, are
+        """Ids of each word. Words of Latin letters, with or without closing punctuation, are
         sent joined by spaces, many a call, and cut where a token ends a word."""
-        plain, rest = {}, []
+        plain, cores, tails, rest = [], [], [], []
         for w in words:
-            core = w[:-1] if w[-1] in self._tails else w
-            low = core.lower() if self._ignores_case else core
-            if low.isalpha() and (low.isascii() or max(low) < "ɐ"):
-                plain[w] = low
-            else:
+            found = _PLAIN_WORD.fullmatch(w)
+            tail = self._tail(found[2]) if found else None
+            if tail is None:
                 rest.append(w)
+            else:
+                plain.append(w)
+                cores.append(found[1].lower() if self._ignores_case else found[1])
+                tails.append(tail)
         if len(self._letters) > self.memo_words:
             self._letters.clear()
-        new = list(set(plain.values()).difference(self._letters))
+        new = list(set(cores).difference(self._letters))
         for i in range(0, len(new), 200):
             some = new[i:i + 200]
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
@@ -88,35 +100,45 @@ class WordEncoder:
             if len(cuts) != len(some):  # a vocabulary without word-end marks
                 self._letters.update((w, self.encode_text(w)) for w in some)
                 continue
-            start = 0
-            for w, end in zip(some, cuts.tolist()):
-                self._letters[w] = ids[start:end].tobytes()
+            data, start = ids.tobytes(), 0
+            for w, end in zip(some, (4 * cuts).tolist()):
+                self._letters[w] = data[start:end]
                 start = end
-        out = {w: self._letters[low] + self._tails.get(w[-1], b"") for w, low in plain.items()}
-        for w, e in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
+        out = dict(zip(plain, map(add, map(self._letters.__getitem__, cores), tails)))
+        for w, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             out[w] = _ids_bytes(e.ids)
         return out
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; a null text is empty."""
-        if not text:
-            return b""
-        if not self.splits_at_space or _CONTROL_SEPARATORS.search(text):
-            return self.encode_text(text)
-        return b"".join(self.known(text.split()))
-
-    def known(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, from the memo where possible."""
-        ids = list(map(self.memo.get, words))
-        if None in ids:
-            if len(self.memo) > self.memo_words:
-                self.memo, self.older = {}, self.memo
-            missing = set(compress(words, map(is_, ids, repeat(None))))
-            back = {w: self.older[w] for w in missing if w in self.older}
-            self.memo |= back | self.encode_words(missing.difference(back))
-            # The memo may have been emptied since the first look.
-            ids = [self.memo[w] if i is None else i for w, i in zip(words, ids)]
-        return ids
+        return next(self.encode_texts([text]))
+
+    def encode_texts(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each whole text, in order; words new to some texts are encoded together."""
+        group, size = [], 0
+        for text in texts:
+            text = text or ""
+            by_word = self.splits_at_space and not _CONTROL_SEPARATORS.search(text)
+            group.append((text, text.split() if by_word else None))
+            size += len(text)
+            if size > GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[tuple[str, list[str] | None]]) -> Iterator[bytes]:
+        self._learn(set().union(*[words for _, words in group if words]))
+        for text, words in group:
+            yield self.encode_text(text) if words is None else b"".join(map(self.memo.__getitem__, words))
+
+    def _learn(self, words: set[str]) -> None:
+        """Put the ids of all these words into the memo."""
+        if len(self.memo) > self.memo_words:
+            self.memo, self.older = {}, self.memo
+        missing = words.difference(self.memo)
+        back = {w: self.older[w] for w in missing if w in self.older}
+        self.memo |= back
+        self.memo |= self.encode_words(missing.difference(back))
 
 
 def _byte_of_symbol() -> dict[str, int]:
