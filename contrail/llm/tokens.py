@@ -8,6 +8,7 @@ supplies repeats. For any other tokenizer the library encodes whole texts.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -190,12 +191,19 @@ class TokenCounter:
         return sum(filter(None, counts)) + sum(map(self.counts.__getitem__, rest))
 
 
+def _one_thread() -> None:
+    """Spark runs a task on every core; threads of the tokenizers library would only compete with them."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
+
 @lru_cache(maxsize=1)
 def worker_encoder(tokenizer_json: str) -> WordEncoder:
     """One encoder for each Python worker, so its memo serves all tasks that the worker runs."""
+    _one_thread()
     return WordEncoder(tokenizer_json)
 
 
 @lru_cache(maxsize=1)
 def worker_counter(tokenizer_json: str) -> TokenCounter:
+    _one_thread()
     return TokenCounter(tokenizer_json)
