@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
-from contrail.llm.shingles import mix, shingle_bag, weighted_jaccard
+from contrail.llm.shingles import mix, shingle_bag, text_slices, weighted_jaccard
 from contrail.session import fresh_dir
 
 BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
 CENTRE_TURNS = 2  # they only save the join on rare shingles work; it finds every link that they leave
+HELD_SHINGLES = 1 << 20  # of texts that a task keeps at hand while it compares pairs
 SLOTS = 1 << 20  # counters of how common shingles are; shingles that share one only look more common
 
 
@@ -86,8 +87,8 @@ def band_hashes(registers: np.ndarray) -> np.ndarray:
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Bag hash and bands of each document that has words."""
     for batch in batches:
-        for i in range(0, len(batch), 500):
-            some = batch.iloc[i:i + 500]
+        for part in text_slices(batch["text"]):
+            some = batch.iloc[part]
             bags = [shingle_bag(t) for t in some["text"]]
             full = np.array([len(h) > 0 for h, _ in bags])
             bags = [b for b in bags if len(b[0])]
@@ -100,11 +101,14 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _similarity(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         bags: dict[str, tuple] = {}
-        out = []
+        out, held = [], 0
         for a, b in zip(batch["text_a"], batch["text_b"]):
+            if held > HELD_SHINGLES:
+                bags, held = {}, 0
             for t in (a, b):
                 if t not in bags:
                     bags[t] = shingle_bag(t)
+                    held += len(bags[t][0])
             out.append(weighted_jaccard(bags[a], bags[b]))
         yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similarity": out})
 
@@ -161,9 +165,9 @@ def rare_shingle_pairs(texts: DataFrame, similarity: float) -> DataFrame:
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i in range(0, len(batch), 500):
+            for part in text_slices(batch["text"]):
                 parts = []
-                for key, group, text in batch.iloc[i:i + 500][["id", "class_id", "text"]].itertuples(index=False):
+                for key, group, text in batch.iloc[part][["id", "class_id", "text"]].itertuples(index=False):
                     h = _numbered(text)
                     n = common[(h & np.uint64(SLOTS - 1)).astype("int64")]
                     first = np.lexsort((h, n))[:len(h) - int(np.ceil(similarity * len(h) - 1e-6)) + 1]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 
 WORDS = 5
@@ -47,6 +49,18 @@ def shingle_bag(text: str | None, words: int = WORDS) -> tuple[np.ndarray, np.nd
     return np.unique(mix(h), return_counts=True)
 
 
+def text_slices(texts: Sequence[str | None], chars: int = 1 << 20) -> Iterator[slice]:
+    """Consecutive texts of about so many characters together, one at least: what one step holds in memory."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        if size > chars:
+            yield slice(first, i)
+            first, size = i, 0
+        size += len(text or "") + 1
+    if size:
+        yield slice(first, len(texts))
+
+
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Sum of the smaller counts over the sum of the larger counts; 0 if either bag is empty."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
