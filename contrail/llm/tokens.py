@@ -13,17 +13,19 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import compress, repeat
-from operator import add, is_
+from operator import is_
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD_END = "</w>"
 # Separators that str.split() treats as white space and tokenizers as symbols.
 _CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
 # Latin letters that keep their length in lower case, then ASCII punctuation but no apostrophe.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
-GROUP_CHARS = 1 << 20
+PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<tail>[!-&(-/:-@\[-`{-~]*)$"
+GROUP_CHARS = 4 << 20
 
 
 def load_tokenizer_json(path: str) -> str:
@@ -49,9 +51,8 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.memo_words = memo_words
-        self.memo: dict[str, bytes] = {}
+        self.memo: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
-        self._letters: dict[str, bytes] = {}
         self._tails: dict[str, bytes | None] = {"": b""}
         normal = self.tokenizer.normalizer
         self._ignores_case = normal is not None and normal.normalize_str("AZÉŽ") == normal.normalize_str("azéž")
@@ -78,68 +79,74 @@ class WordEncoder:
             self._tails[tail] = ids if self.encode_text("own" + tail) == self.encode_text("own") + ids else None
         return self._tails[tail]
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Ids of each word. Words of Latin letters, with or without closing punctuation, are
-        sent joined by spaces, many a call, and cut where a token ends a word."""
-        plain, cores, tails, rest = [], [], [], []
-        for w in words:
-            found = _PLAIN_WORD.fullmatch(w)
-            tail = self._tail(found[2]) if found else None
-            if tail is None:
-                rest.append(w)
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of each word. Most words are Latin letters with or without closing punctuation;
+        only the distinct parts are looked up or encoded."""
+        low = pc.ascii_lower(words) if self._ignores_case else words
+        parts = pc.extract_regex(low, PLAIN_WORD)
+        tails = pc.fill_null(parts.field("tail"), "").dictionary_encode()
+        tail_ids = [self._tail(t) for t in tails.dictionary.to_pylist()]
+        apart = pc.and_(parts.is_valid(), pa.array([i is not None for i in tail_ids], pa.bool_()).take(tails.indices))
+        letters = pc.if_else(apart, parts.field("letters"), words).dictionary_encode()
+        closing = pc.if_else(apart, pa.array([i or b"" for i in tail_ids], pa.large_binary()).take(tails.indices), pa.scalar(b"", pa.large_binary()))
+        known = pa.array(self._known(letters.dictionary.to_pylist()), pa.large_binary())
+        return pc.binary_join_element_wise(known.take(letters.indices), closing, pa.scalar(b"", pa.large_binary()))
+
+    def _known(self, words: list[str]) -> list[bytes]:
+        """The ids of each of some distinct words, from the memo where possible."""
+        if len(self.memo) > self.memo_words:
+            self.memo, self.older = {"": b""}, self.memo
+        ids = list(map(self.memo.get, words))
+        letters, rest = [], []
+        for word in compress(words, map(is_, ids, repeat(None))):
+            if word in self.older:
+                self.memo[word] = self.older[word]
             else:
-                plain.append(w)
-                cores.append(found[1].lower() if self._ignores_case else found[1])
-                tails.append(tail)
-        if len(self._letters) > self.memo_words:
-            self._letters.clear()
-        new = list(set(cores).difference(self._letters))
-        for i in range(0, len(new), 200):
-            some = new[i:i + 200]
+                (letters if word.isalpha() else rest).append(word)
+        self._learn_letters(letters)
+        self.memo.update(zip(rest, (_ids_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
+        return [self.memo[w] if i is None else i for w, i in zip(words, ids)]
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words joined by spaces, many a call, and cut where a token ends a word."""
+        for i in range(0, len(words), 200):
+            some = words[i:i + 200]
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
             cuts = np.flatnonzero(self._ends_word[ids]) + 1
             if len(cuts) != len(some):  # a vocabulary without word-end marks
-                self._letters.update((w, self.encode_text(w)) for w in some)
+                self.memo.update((w, self.encode_text(w)) for w in some)
                 continue
             data, start = ids.tobytes(), 0
             for w, end in zip(some, (4 * cuts).tolist()):
-                self._letters[w] = data[start:end]
+                self.memo[w] = data[start:end]
                 start = end
-        out = dict(zip(plain, map(add, map(self._letters.__getitem__, cores), tails)))
-        for w, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            out[w] = _ids_bytes(e.ids)
-        return out
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; a null text is empty."""
         return next(self.encode_texts([text]))
 
     def encode_texts(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each whole text, in order; words new to some texts are encoded together."""
+        """The ids of each whole text, in order; texts are handled some megabytes at a time."""
         group, size = [], 0
         for text in texts:
-            text = text or ""
-            by_word = self.splits_at_space and not _CONTROL_SEPARATORS.search(text)
-            group.append((text, text.split() if by_word else None))
-            size += len(text)
+            group.append(text or "")
+            size += len(group[-1])
             if size > GROUP_CHARS:
                 yield from self._encode_group(group)
                 group, size = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, group: list[tuple[str, list[str] | None]]) -> Iterator[bytes]:
-        self._learn(set().union(*[words for _, words in group if words]))
-        for text, words in group:
-            yield self.encode_text(text) if words is None else b"".join(map(self.memo.__getitem__, words))
+        if group:
+            yield from self._encode_group(group)
 
-    def _learn(self, words: set[str]) -> None:
-        """Put the ids of all these words into the memo."""
-        if len(self.memo) > self.memo_words:
-            self.memo, self.older = {}, self.memo
-        missing = words.difference(self.memo)
-        back = {w: self.older[w] for w in missing if w in self.older}
-        self.memo |= back
-        self.memo |= self.encode_words(missing.difference(back))
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        """Arrow splits the texts into words and lines up the ids of the distinct ones."""
+        whole = [not self.splits_at_space or bool(_CONTROL_SEPARATORS.search(t)) for t in texts]
+        split = pc.utf8_split_whitespace(pa.array(["" if w else t for t, w in zip(texts, whole)], pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        ids = self.encode_words(words.dictionary).take(words.indices)
+        places = np.frombuffer(ids.buffers()[1], dtype="int64")[split.offsets.to_numpy()]
+        data = memoryview(ids.buffers()[2] or b"")
+        for i, (text, is_whole) in enumerate(zip(texts, whole)):
+            yield self.encode_text(text) if is_whole else bytes(data[places[i]:places[i + 1]])
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -186,8 +193,9 @@ class TokenCounter:
             return sum(counts)
         if len(self.counts) > self.encoder.memo_words:
             self.counts = dict(self.whole)
-        new = set(rest).difference(self.counts)
-        self.counts.update((w, len(ids) // 4) for w, ids in self.encoder.encode_words(new).items())
+        new = list(set(rest).difference(self.counts))
+        sizes = pc.binary_length(self.encoder.encode_words(pa.array(new, pa.large_string())))
+        self.counts.update(zip(new, (sizes.to_numpy() // 4).tolist()))
         return sum(filter(None, counts)) + sum(map(self.counts.__getitem__, rest))
 
 
