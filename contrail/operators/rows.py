@@ -10,6 +10,8 @@ hot group is spread over many tasks and the result is exact.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,15 +52,18 @@ def sample_hash(seed: int, name: str, key: Column) -> Column:
 
 
 def exact_sample(df: DataFrame, key: str, seed: int, name: str, frac: float,
-                 bucket_chars: int = 5) -> DataFrame:
-    """The first floor(n·frac) rows ranked by (hash, key), without a global sort.
+                 bucket_chars: int = 4) -> DataFrame:
+    """The first floor(n·frac) rows ranked by (hash, key), without sorting the others.
 
-    Hash prefixes are uniform, so bucketing by the first ``bucket_chars`` hex
-    characters gives even buckets; the cumulative bucket counts (at most
-    16^bucket_chars rows) locate the cut exactly.
+    Hash prefixes are uniform, so a histogram over the first ``bucket_chars`` hex characters (at
+    most 16^bucket_chars rows) finds the bucket where the sample ends; only its rows are ranked.
     """
     hashed = df.select(key, sample_hash(seed, name, F.col(key)).alias("hash"))
-    ranked = bucketed_ordinal(hashed, [], ["hash", key], [F.substring("hash", 1, bucket_chars)], name="_pos")
-    limit = hashed.agg(F.floor(F.count(F.lit(1)) * F.lit(frac)).cast("bigint").alias("_k"))
-    return (ranked.crossJoin(F.broadcast(limit)).where(F.col("_pos") < F.col("_k"))
-            .select(key, "hash"))
+    bucket = F.substring("hash", 1, bucket_chars)
+    sizes = sorted(hashed.groupBy(bucket.alias("bucket")).count().collect())
+    left = math.floor(sum(n for _, n in sizes) * frac)
+    for cut, n in sizes:
+        if n > left:
+            return hashed.where(bucket < cut).union(hashed.where(bucket == cut).orderBy("hash", key).limit(left))
+        left -= n
+    return hashed
