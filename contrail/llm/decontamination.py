@@ -2,7 +2,7 @@
 
 Spaced seeds: fixed masks over eight words hash three word pairs and ignore the words between
 them, so a replaced word does not hide a passage. Equal hashes of benchmark and document windows are hits; around
-each hit the two texts are compared word by word.
+each hit the two texts are compared word by word. A text too short for a window has one hash, of all its words.
 """
 
 from __future__ import annotations
@@ -21,12 +21,16 @@ CHUNK = 1000  # windows of a document handled together, which bounds the rows of
 BLOCK_SEEDS = 2_000_000  # seeds in one broadcast block, about 60 MB
 
 
+# Scripts written without spaces between words; each of their characters counts as a word.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+
+
 def _codes(text: Column) -> Column:
-    return F.transform(word_list(text), lambda w: F.xxhash64(w))
+    return F.transform(word_list(F.regexp_replace(text, f"([{UNSPACED}])", " $1 ")), lambda w: F.xxhash64(w))
 
 
 def _with_seeds(texts: DataFrame, codes: str) -> DataFrame:
-    """Add ``seeds``: the hashes of all windows under each mask, window by window; null for shorter texts."""
+    """Add ``seeds``: the hashes of all windows under each mask, window by window; one for a shorter text."""
     following = F.slice(codes, F.lit(2), F.size(codes))
     paired = with_computed(texts, {"pairs": F.zip_with(codes, following, lambda a, b: F.xxhash64(a, b))})
 
@@ -34,7 +38,8 @@ def _with_seeds(texts: DataFrame, codes: str) -> DataFrame:
         return F.array(*[F.xxhash64(*[F.get("pairs", i + k) for k in mask]) for mask in MASKS])
 
     last = F.size("pairs") - SPAN
-    seeds = F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), last), at)))
+    seeds = F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), last), at))) \
+        .when(F.size(codes) > 0, F.array(F.xxhash64(codes)))
     return with_computed(paired, {"seeds": seeds}).drop("pairs")
 
 
@@ -55,15 +60,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8, id_c
     """One row per document and benchmark item that share a passage: ``overlap``, ``doc_word`` and ``item_word``.
 
     A passage is a window with up to ``MARGIN`` words on either side in which at least the
-    given share of words agree in place; the best one is reported. Texts and items of fewer
-    than ``SPAN`` words cannot be told from chance and never match. Rows that share an id,
+    given share of words agree in place; the best one is reported. An item of fewer than
+    ``SPAN`` words is only found where it is the whole document. Texts without words never
+    match. Rows that share an id,
     null included, are reported together. The benchmark is broadcast in blocks of at most
     ``BLOCK_SEEDS`` seeds, one pass over the documents each, so its size has no limit.
     """
     items = with_computed(benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("t"))
                           .where("t IS NOT NULL"), {"item_codes": _codes(F.col("t"))}).drop("t")
-    items = items.where(F.size("item_codes") >= SPAN)
-    n_seeds = items.agg(F.sum((F.size("item_codes") - SPAN + 1) * len(MASKS))).first()[0] or 0
+    items = items.where(F.size("item_codes") > 0)
+    n_seeds = items.agg(F.sum(F.greatest(F.size("item_codes") - SPAN + 1, F.lit(1)) * len(MASKS))).first()[0] or 0
     blocks = max(1, -(-n_seeds // BLOCK_SEEDS))
     texts = with_computed(docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("t")),
                           {"codes": _codes(F.col("t"))}).drop("t")

@@ -8,7 +8,6 @@ per character; a calibrated limit on that entropy marks texts that fit no langua
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 ORDER = 4
 BITS = 12  # bits per character in an n-gram hash
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _character_codes() -> np.ndarray:
@@ -96,7 +94,7 @@ class LanguageModels:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its posterior share, and whether the text fits it within the calibrated limit."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         h = self.cross_entropy(text)
         best = int(np.argmin(h))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from contrail.llm.words import with_computed
 
 KINDS = ("email", "ip", "card", "phone", "key")
+BLOCK = 1024  # characters
 LABELERS = ("shape", "gazetteer", "context")
 FEATURES = ("proposal", "digits", "length", "cue", "edges")
 
@@ -266,18 +267,26 @@ def redact(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFra
 
     Other columns stay. Overlapping spans are replaced as one, named after the first.
     """
-    df = with_personal_data(docs, model, text_col=text_col)
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text_col).alias("_text_in"))
+    df = with_personal_data(rows, model, text_col="_text_in")
     places = F.sort_array(F.transform("personal_data", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     df = with_computed(df, {"_places": places})
+    # Characters are counted from the start of a text, so long texts are cut into blocks once.
+    df = with_computed(df, {"_blocks": F.when(F.size("_places") > 0, F.regexp_extract_all("_text_in", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)))})
+
+    def between(start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK)
+        near = F.array_join(F.slice("_blocks", (first + 1).cast("int"), (F.floor(end / BLOCK) - first + 1).cast("int")), "")
+        return F.substring(near, (start - first * BLOCK + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
 
     def add(acc: Column, s: Column) -> Column:
         fresh = s["start"] >= acc["at"]
-        gap = F.substring(F.col(text_col), (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int"))
+        gap = between(acc["at"], F.greatest(s["start"], acc["at"]))
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(fresh, F.concat(
             acc["done"], F.array(gap, F.concat(F.lit("<"), s["kind"], F.lit(">"))))).otherwise(acc["done"]).alias("done"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("done"))
     text = F.aggregate("_places", start, add, lambda acc: F.concat(
-        F.array_join(acc["done"], ""), F.substring(F.col(text_col), (acc["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    changed = F.when(F.size("_places") > 0, text).otherwise(F.col(text_col))
-    return df.withColumn(text_col, changed).drop("_places", "personal_data").select(*docs.columns)
+        F.array_join(acc["done"], ""), between(acc["at"], F.length("_text_in").cast("long"))))
+    changed = F.when(F.size("_places") > 0, text).otherwise(F.col("_text_in"))
+    return df.select(*[changed.alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns])

@@ -64,15 +64,15 @@ def test_components_of_chains_and_stars(spark):
 
 def test_leaks_with_replaced_words(spark):
     rng = np.random.default_rng(5)
-    items = [_text(rng, 40), _text(rng, 15), ["short", "item"]]
+    items = [_text(rng, 40), _text(rng, 15), ["short", "item"], ["".join(chr(0x4E00 + i) for i in rng.integers(0, 9000, 60))]]
     inside = _text(rng, 1500)
     inside[980:1020] = items[0]
     changed = _text(rng, 50) + [w if i % 9 else "replaced" for i, w in enumerate(items[0])]
     texts = [" ".join(inside), " ".join(changed), "Start: " + ", ".join(items[1]).upper(), " ".join(_text(rng, 400)),
-             " ".join(items[0][:6]), "short item", None, ""]
+             " ".join(items[0][:6]), "Short item!", None, "", "a short item", "前" + items[3][0][:30] + "后"]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, overlap int")
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(9, None)], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 0), (2, 1)}
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 0), (2, 1), (5, 2), (9, 3)}
     kept = without_leaks(docs, benchmark)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 6, 7, 8]
     assert find_leaks(docs, benchmark.where("false")).count() == 0
