@@ -267,7 +267,8 @@ def redact(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFra
 
     Other columns stay. Overlapping spans are replaced as one, named after the first.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text_col).alias("_text_in"))
+    own = {c: f"_own_{c}" for c in docs.columns}  # so that no column's name matters below
+    rows = docs.select(*[F.col(c).alias(name) for c, name in own.items() if c != text_col], F.col(text_col).alias("_text_in"))
     df = with_personal_data(rows, model, text_col="_text_in")
     places = F.sort_array(F.transform("personal_data", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     df = with_computed(df, {"_places": places})
@@ -289,4 +290,4 @@ def redact(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFra
     text = F.aggregate("_places", start, add, lambda acc: F.concat(
         F.array_join(acc["done"], ""), between(acc["at"], F.length("_text_in").cast("long"))))
     changed = F.when(F.size("_places") > 0, text).otherwise(F.col("_text_in"))
-    return df.select(*[changed.alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns])
+    return df.select(*[(changed if c == text_col else F.col(name)).alias(c) for c, name in own.items()])
