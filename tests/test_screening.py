@@ -197,3 +197,19 @@ def test_results_do_not_depend_on_row_order(spark, sf001):
     a = ingest_airlines(spark, sf001)
     shuffled_folder_df = a.orderBy(F.rand(7))
     assert sorted(a.collect()) == sorted(shuffled_folder_df.collect())
+
+
+def test_bookings_of_one_busy_customer_are_checked_by_many_tasks(spark, sf0001):
+    raw = bronze(spark, sf0001, "bookings", [{"booking_id": n, "customer_id": 1} for n in range(400)])
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        s = conform.screen_bookings(raw, spark.createDataFrame([(2,)], "customer_id long"))
+        tasks = s.where(F.array_contains("reasons", "orphan_customer")).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in tasks) == 400
+    assert len(tasks) > 4
